@@ -7,10 +7,23 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.vectors import dense_values
 from tablewise.operators.correlation import pearson_matrix, spearman_matrix
+from tablewise.plans.reference import pearson_sql, spearman_sql
 from tablewise.tables import read_table
 
 DIMENSION = 5
 
+_KEPT_VECTORS = (
+    "WITH v AS (SELECT vec_id, CASE WHEN dense IS NOT NULL THEN CAST(dense AS DOUBLE[]) "
+    "WHEN sparse IS NOT NULL THEN list_transform(range(sparse.size), lambda p: "
+    "coalesce(CAST(sparse.\"values\"[list_position(sparse.indices, p)] AS DOUBLE), 0.0)) END AS vals "
+    "FROM feature_vectors) SELECT vec_id, "
+    + ", ".join(f"vals[{i + 1}] AS p{i}" for i in range(DIMENSION))
+    + " FROM v WHERE vals IS NOT NULL AND len(list_filter(vals, lambda x: isnan(x))) = 0"
+)
+# Reference SQL for the correlation matrices of the vector positions.
+PEARSON_MATRIX_SQL = pearson_sql(_KEPT_VECTORS, [f"p{i}" for i in range(DIMENSION)], list(range(DIMENSION)))
+SPEARMAN_MATRIX_SQL = spearman_sql(_KEPT_VECTORS, [f"p{i}" for i in range(DIMENSION)], list(range(DIMENSION)))
+
 
 def vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(vec_id, values)``: one dense ``array<double>`` per row that has a vector."""

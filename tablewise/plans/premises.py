@@ -11,7 +11,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DateType,
+    DoubleType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tablewise.functions.columns import array_item, composite_key, split_item
 from tablewise.operators.combine import round_robin, union_to_schema
@@ -21,10 +29,11 @@ from tablewise.tables import read_table
 
 log = logging.getLogger(__name__)
 
-HARMONISED = StructType.fromDDL(
-    "datasetId string, name string, address1 string, address2 string, city string, "
-    "state string, zip string, tel string, dateStart date, dateEnd date, type string, "
-    "geoX double, geoY double, county string, id string"
+HARMONISED = StructType(
+    [StructField(n, StringType()) for n in ["datasetId", "name", "address1", "address2", "city", "state", "zip", "tel"]]
+    + [StructField("dateStart", DateType()), StructField("dateEnd", DateType()), StructField("type", StringType())]
+    + [StructField("geoX", DoubleType()), StructField("geoY", DoubleType())]
+    + [StructField("county", StringType()), StructField("id", StringType())]
 )
 
 # Column names of the flat registry and the names they take in the clean table.
@@ -45,15 +54,26 @@ FLAT_RENAMES = {
 FLAT_DROPPED = ["OBJECTID", "PERMITID", "GEOCODESTATUS"]
 
 # The nested schema read from JSON; only these fields are parsed.
-NESTED_SCHEMA = StructType.fromDDL(
-    "recordid string, datasetid string, record_timestamp timestamp_ntz, "
-    "fields struct<id: string, premise_name: string, premise_address1: string, "
-    "premise_address2: string, premise_city: string, premise_state: string, "
-    "premise_zip: string, premise_phone: string, opening_date: string, closing_date: string, "
-    "type_description: string, status: string, geolocation: array<double>>, "
-    "geometry struct<type: string, coordinates: array<double>>"
+_FIELDS = StructType(
+    [
+        StructField(n, StringType())
+        for n in [
+            "id", "premise_name", "premise_address1", "premise_address2", "premise_city", "premise_state",
+            "premise_zip", "premise_phone", "opening_date", "closing_date", "type_description", "status",
+        ]
+    ]
+    + [StructField("geolocation", ArrayType(DoubleType()))]
+)
+NESTED_SCHEMA = StructType(
+    [
+        StructField("recordid", StringType()),
+        StructField("datasetid", StringType()),
+        StructField("record_timestamp", TimestampNTZType()),
+        StructField("fields", _FIELDS),
+        StructField("geometry", StructType([StructField("type", StringType()),
+                                            StructField("coordinates", ArrayType(DoubleType()))])),
+    ]
 )
-
 
 def _with_id(df: DataFrame) -> DataFrame:
     return df.withColumn("id", composite_key([F.col("state"), F.col("county"), F.col("datasetId")]))

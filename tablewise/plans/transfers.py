@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 from tablewise.operators.correlation import pearson_matrix, spearman_matrix
 from tablewise.operators.profile import top_k
 from tablewise.plans.fraud import KEY, LABEL, distinct_transfers
+from tablewise.plans.reference import pearson_sql, spearman_sql
 from tablewise.tables import read_table
 
 MONEY_COLUMNS = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
 
+_COMPLETE_MONEY_ROWS = (
+    "SELECT DISTINCT txn_id, " + ", ".join(MONEY_COLUMNS) + " FROM transfers WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in MONEY_COLUMNS)
+)
+# Reference SQL for the two correlation matrices of the money columns.
+TRANSFER_FEATURE_PEARSON_SQL = pearson_sql(_COMPLETE_MONEY_ROWS, MONEY_COLUMNS, MONEY_COLUMNS)
+TRANSFER_FEATURE_SPEARMAN_SQL = spearman_sql(_COMPLETE_MONEY_ROWS, MONEY_COLUMNS, MONEY_COLUMNS)
+
 
 def _frauds() -> F.Column:
     return F.sum(F.when(F.col(LABEL) == 1, 1).otherwise(0)).cast("bigint")
