@@ -1,28 +1,40 @@
 """Streaming jobs over transfer CSV files arriving in a folder.
 
-Arriving files are read under a stored schema (no inference). A row is a repeat when
-its transaction id and event time were seen before; deduplication keeps state only for
-the allowed lateness, after which rows older than the watermark can no longer arrive.
+Arriving files are read under a stored schema (no inference). Each micro-batch is
+handled by :class:`TransferBatch` inside ``foreachBatch``:
+
+1. rows that do not fit the schema go to the quarantine;
+2. the rest are reduced to one row per transaction id, and ids already in the target
+   table are removed with an anti-join. The target is partitioned by event date and
+   only the dates present in the batch are read, so the check touches the days a
+   batch can collide with rather than the whole table;
+3. the new rows are appended to the target and, optionally, summarised into hourly
+   deltas and scored with a fixed model.
+
+Nothing is dropped for being late: a transaction arriving days after its event time is
+compared with the target like any other, so the result does not depend on the order of
+arrival. Every output of batch ``n`` lives in a ``batch_id=n`` folder that a replay of
+the same batch rewrites, which makes each batch land exactly once across restarts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablewise.functions.time import instant_to_ntz, ntz_to_instant
+from tablewise.functions.time import hour_start
 from tablewise.operators.logistic import logistic_probability, predicted_class
 from tablewise.sources.csv import LOSSLESS_OPTIONS
-from tablewise.streaming.changelog import changelog_writer, latest_by_key
 
 CORRUPT = "_corrupt_record"
-# Rows may arrive up to 72 hours after their event time; one more hour of margin keeps
-# a row that is exactly 72 hours late clear of the watermark boundary.
-ALLOWED_LATENESS = "73 hours"
+KEY = "txn_id"
+EVENT_TIME = "ts"
 
 
 def _trigger(available_now: bool, interval: str | None) -> dict:
@@ -45,114 +57,119 @@ def read_transfer_files(spark: SparkSession, source_dir: str, schema: StructType
     return reader.csv(source_dir)
 
 
-def distinct_events(rows: DataFrame, key: str = "txn_id", event_time: str = "ts",
-                    lateness: str = ALLOWED_LATENESS) -> DataFrame:
-    """Well-formed rows, each (key, event time) once, with watermark column ``_event``."""
-    good = rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    return (
-        good.withColumn("_event", ntz_to_instant(event_time))
-        .withWatermark("_event", lateness)
-        .dropDuplicates([key, "_event"])
-    )
-
-
-def start_transfer_ingest(
-    spark: SparkSession,
-    source_dir: str,
-    schema: StructType,
-    target_dir: str,
-    quarantine_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    interval: str | None = None,
-) -> list[StreamingQuery]:
-    """Append each new transaction once to ``target_dir``; unparsable rows go to ``quarantine_dir``.
-
-    Both sinks are Parquet file sinks, whose commit log makes every batch land exactly
-    once across restarts.
-    """
-    rows = read_transfer_files(spark, source_dir, schema)
-    clean = distinct_events(rows).drop("_event")
-    target = (
-        clean.writeStream.format("parquet")
-        .option("path", target_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/target")
-        .outputMode("append")
-        .trigger(**_trigger(available_now, interval))
-        .start()
-    )
-    bad = rows.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
-    quarantine = (
-        bad.writeStream.format("parquet")
-        .option("path", quarantine_dir)
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-        .outputMode("append")
-        .trigger(**_trigger(available_now, interval))
-        .start()
-    )
-    return [target, quarantine]
-
-
-def hourly_by_type(events: DataFrame) -> DataFrame:
-    """Per event hour and type text: transactions, frauds and amount total (update rows)."""
-    agg = events.groupBy(F.window("_event", "1 hour").alias("w"), "type").agg(
+def hourly_deltas(rows: DataFrame) -> DataFrame:
+    """Per event hour and type text: transactions, frauds and amount total of ``rows``."""
+    return rows.groupBy(hour_start(EVENT_TIME).alias("hour"), "type").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum(F.when(F.col("isFraud") == 1, 1).otherwise(0)).cast("bigint").alias("frauds"),
         F.sum("amount").alias("amount_total"),
     )
-    return agg.select(instant_to_ntz(F.col("w.start")).alias("hour"), "type", "transactions", "frauds", "amount_total")
 
 
-def start_hourly_by_type(
+@dataclass
+class ScoringModel:
+    """A fitted logistic model as plain numbers: ``p = 1 / (1 + exp(-(b + w . x)))``."""
+
+    intercept: float
+    weights: Mapping[str, float]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        p = logistic_probability(self.intercept, self.weights)
+        return rows.select(KEY, p.alias("probability"), predicted_class(p).alias("prediction"))
+
+
+@dataclass
+class TransferBatch:
+    """The ``foreachBatch`` function of the transfer pipeline (see the module notes)."""
+
+    schema: StructType
+    target_dir: str
+    quarantine_dir: str
+    hourly_dir: str | None = None
+    scores_dir: str | None = None
+    model: ScoringModel | None = None
+    columns: list[str] = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.columns = self.schema.fieldNames()
+
+    def _seen(self, spark: SparkSession, batch_id: int, dates: list) -> DataFrame | None:
+        try:
+            target = spark.read.parquet(self.target_dir)
+        except AnalysisException:
+            return None
+        return target.where((F.col("batch_id") != batch_id) & F.col("ts_date").isin(dates)).select(KEY)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            bad = batch.where(F.col(CORRUPT).isNotNull())
+            bad.write.mode("overwrite").parquet(f"{self.quarantine_dir}/batch_id={batch_id}")
+
+            good = batch.where(F.col(CORRUPT).isNull()).select(*self.columns).dropDuplicates([KEY])
+            good = good.withColumn("ts_date", F.to_date(EVENT_TIME))
+            dates = [r[0] for r in good.select("ts_date").distinct().collect()]
+            seen = self._seen(spark, batch_id, dates)
+            new = good if seen is None else good.join(seen, KEY, "left_anti")
+            new = new.persist()
+            try:
+                new.write.mode("overwrite").partitionBy("ts_date").parquet(f"{self.target_dir}/batch_id={batch_id}")
+                if self.hourly_dir:
+                    hourly_deltas(new).write.mode("overwrite").parquet(f"{self.hourly_dir}/batch_id={batch_id}")
+                if self.scores_dir and self.model:
+                    self.model.score(new).write.mode("overwrite").parquet(f"{self.scores_dir}/batch_id={batch_id}")
+            finally:
+                new.unpersist()
+        finally:
+            batch.unpersist()
+
+
+def start_transfer_pipeline(
     spark: SparkSession,
     source_dir: str,
     schema: StructType,
-    output_dir: str,
+    target_dir: str,
+    quarantine_dir: str,
     checkpoint_dir: str,
+    hourly_dir: str | None = None,
+    scores_dir: str | None = None,
+    model: ScoringModel | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Running hourly totals; a late row re-emits its hour, which replaces the earlier row."""
-    events = distinct_events(read_transfer_files(spark, source_dir, schema))
+    """Start the pipeline; the checkpoint records which files each batch consumed."""
+    handler = TransferBatch(schema, target_dir, quarantine_dir, hourly_dir, scores_dir, model)
     return (
-        hourly_by_type(events)
-        .writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(output_dir))
+        read_transfer_files(spark, source_dir, schema, max_files_per_trigger)
+        .writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**_trigger(available_now, interval))
         .start()
     )
 
 
-def hourly_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Current ``(hour, type, transactions, frauds, amount_total)`` from the change log."""
-    return latest_by_key(spark, output_dir, ["hour", "type"], ["transactions", "frauds", "amount_total"])
+def ingested_transfers(spark: SparkSession, target_dir: str, schema: StructType) -> DataFrame:
+    """The target table: one row per transaction id, in the source schema."""
+    return spark.read.parquet(target_dir).select(*schema.fieldNames())
 
 
-def start_scoring(
-    spark: SparkSession,
-    source_dir: str,
-    schema: StructType,
-    intercept: float,
-    weights: Mapping[str, float],
-    output_dir: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Score each arriving transaction once: ``(txn_id, probability, prediction)``.
-
-    The model is a handful of numbers, so it is folded into the column expression;
-    scoring stays inside generated code with no Python in the loop.
-    """
-    events = distinct_events(read_transfer_files(spark, source_dir, schema))
-    p = logistic_probability(intercept, weights)
-    scored = events.select("txn_id", p.alias("probability"), predicted_class(p).alias("prediction"))
-    return (
-        scored.writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(**_trigger(available_now, interval))
-        .start()
+def quarantined_rows(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Rows that did not fit the schema, with their raw text."""
+    return spark.read.parquet(quarantine_dir)
+
+
+def hourly_totals(spark: SparkSession, hourly_dir: str) -> DataFrame:
+    """Current ``(hour, type, transactions, frauds, amount_total)``: the sum of all deltas."""
+    deltas = spark.read.parquet(hourly_dir)
+    return deltas.groupBy("hour", "type").agg(
+        F.sum("transactions").cast("bigint").alias("transactions"),
+        F.sum("frauds").cast("bigint").alias("frauds"),
+        F.sum("amount_total").alias("amount_total"),
     )
+
+
+def transfer_scores(spark: SparkSession, scores_dir: str) -> DataFrame:
+    """``(txn_id, probability, prediction)``, one row per transaction scored."""
+    return spark.read.parquet(scores_dir).select(KEY, "probability", "prediction")
