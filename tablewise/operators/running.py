@@ -37,17 +37,15 @@ def running_totals(
     data = df if parts else df.withColumn("_one", F.lit(0))
     keys = parts if parts else ["_one"]
 
-    accuracy = max(10_000, 20 * buckets)
+    value = F.col(order_col)
     if probs:
-        cuts = data.groupBy(*keys).agg(
-            F.percentile_approx(order_col, probs, accuracy).alias("_cuts")
-        )
+        accuracy = max(10_000, 20 * buckets)
+        cuts = data.groupBy(*keys).agg(F.percentile_approx(order_col, probs, accuracy).alias("_cuts"))
+        bucketed = data.join(F.broadcast(cuts), keys).withColumn(
+            "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < value))
+        ).drop("_cuts")
     else:
-        cuts = data.select(*keys).distinct().withColumn("_cuts", F.array().cast("array<double>"))
-    value = F.col(order_col)
-    bucketed = data.join(F.broadcast(cuts), keys).withColumn(
-        "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < value))
-    ).drop("_cuts")
+        bucketed = data.withColumn("_bucket", F.lit(0))
 
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
