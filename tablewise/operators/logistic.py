@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,29 @@ FIT_TOL = 1e-12
 FIT_MAX_ITER = 400
 
 
+# Rows per partition of a cached model input. Every optimiser step runs one task per
+# partition, so the input is packed into about this many rows per task: small inputs
+# are not split into many tiny tasks and large ones still spread over the cluster.
+ROWS_PER_FIT_PARTITION = 2_000_000
+
+
+def cached_fit_input(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> tuple[DataFrame, int]:
+    """Cache a model input sized to its row count; returns the cached frame and the count.
+
+    The caller unpersists it when the fit is done. Lost cached blocks are recomputed
+    from lineage, so an executor loss during fitting is survived.
+    """
+    first = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = first.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    if wanted >= first.rdd.getNumPartitions():
+        return first, rows
+    packed = first.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+    packed.count()
+    first.unpersist()
+    return packed, rows
+
+
 def fit_logistic(
     df: DataFrame,
     features_col: str = "features",

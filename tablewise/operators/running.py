@@ -2,10 +2,11 @@
 
 A cumulative sum over a global order is usually written as
 ``sum(x) over (order by v)``; with no partition key Spark moves every row to one task.
-Here the values are cut into buckets at approximate quantiles (one small aggregate),
-running sums are taken inside each bucket (a partitioned window), and each bucket
-adds the total of the buckets before it. The per-bucket table holds at most
-``groups x buckets`` rows, so broadcasting it is bounded by construction.
+Here the values are cut into buckets at approximate quantiles (one small aggregate
+whose ``groups x buckets`` cut points are inlined in the plan), running sums are taken
+inside each bucket (a partitioned window), and each bucket adds the total of the
+buckets before it. The per-bucket table holds at most ``groups x buckets`` rows, so
+broadcasting it is bounded by construction.
 """
 
 from __future__ import annotations
@@ -38,14 +39,22 @@ def running_totals(
     keys = parts if parts else ["_one"]
 
     value = F.col(order_col)
+    bucket = F.lit(0)
     if probs:
         accuracy = max(10_000, 20 * buckets)
-        cuts = data.groupBy(*keys).agg(F.percentile_approx(order_col, probs, accuracy).alias("_cuts"))
-        bucketed = data.join(F.broadcast(cuts), keys).withColumn(
-            "_bucket", F.size(F.filter(F.col("_cuts"), lambda c: c < value))
-        ).drop("_cuts")
-    else:
-        bucketed = data.withColumn("_bucket", F.lit(0))
+        cut_rows = data.groupBy(*keys).agg(F.percentile_approx(order_col, probs, accuracy).alias("_cuts")).collect()
+        # At most groups x buckets numbers: small enough to inline in the plan as literals.
+        by_group = {tuple(r[k] for k in keys): sorted(set(r["_cuts"] or [])) for r in cut_rows}
+        for group, cuts in by_group.items():
+            if not cuts:
+                continue
+            arr = F.array(*[F.lit(c) for c in cuts])
+            here = F.size(F.filter(arr, lambda c: c < value))
+            match = F.lit(True)
+            for k, v in zip(keys, group):
+                match = match & (F.col(k).eqNullSafe(F.lit(v)))
+            bucket = F.when(match, here).otherwise(bucket)
+    bucketed = data.withColumn("_bucket", bucket)
 
     bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
     before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(

@@ -26,6 +26,7 @@ from pyspark.sql.types import DataType, NumericType, StringType
 
 from tablewise.operators.encoding import as_array, encoding_pipeline, fitted_labels, index_table
 from tablewise.operators.logistic import (
+    cached_fit_input,
     coefficient_rows,
     fit_logistic,
     logistic_probability,
@@ -46,15 +47,17 @@ MODEL_COLUMNS = [KEY, CATEGORY, *AMOUNTS, LABEL]
 
 
 def distinct_transfers(spark: SparkSession, tables_dir: str, cols: list[str] | None = None) -> DataFrame:
-    """One row per transaction id, restricted to ``cols``.
+    """One row per transaction id, restricted to ``cols`` (which must include the id).
 
-    ``dropDuplicates`` aggregates map-side first, so a transaction delivered many
-    times is collapsed inside each task before anything is shuffled.
+    Deliveries of one transaction are identical copies, so a plain ``distinct`` over
+    the columns gives one row per id. It plans as a hash aggregate that combines
+    copies map-side, so a transaction delivered many times is collapsed inside each
+    task before anything is shuffled.
     """
     df = read_table(spark, tables_dir, "transfers")
     if cols is not None:
         df = df.select(*cols)
-    return df.dropDuplicates([KEY])
+    return df.distinct()
 
 
 def split_transfers(spark: SparkSession, tables_dir: str, cols: list[str] | None = None) -> DataFrame:
@@ -168,10 +171,9 @@ def fit_holdout_model(spark: SparkSession, tables_dir: str) -> tuple[FraudModel,
     train = data.where(F.col("part") == "train")
     test = data.where(F.col("part") == "test")
     encoders = fit_encoders(train)
-    fit_input = _labelled(encoders.transform(_complete(train))).select("features", "label").persist()
+    fit_input, fitted = cached_fit_input(_labelled(encoders.transform(_complete(train))).select("features", "label"))
     try:
         model = fit_logistic(fit_input)
-        fitted = fit_input.count()
     finally:
         fit_input.unpersist()
     labels = fitted_labels(encoders)
@@ -251,11 +253,10 @@ def run_in_sample(spark: SparkSession, tables_dir: str, profile: bool = True) ->
             train_rows, test_rows = int(counts.get("train", 0)), int(counts.get("test", 0))
             distinct_types, per_type = None, None
         encoders = fit_encoders(train, include_category=False)
-        fitted = _labelled(encoders.transform(_complete(test))).select(
-            KEY, *AMOUNTS, "features", "label", LABEL
-        ).persist()
+        fitted, fit_rows = cached_fit_input(
+            _labelled(encoders.transform(_complete(test))).select(KEY, *AMOUNTS, "features", "label", LABEL)
+        )
         model = fit_logistic(fitted)
-        fit_rows = fitted.count()
     finally:
         data.unpersist()
     return InSampleRun(
@@ -315,11 +316,10 @@ def fraud_numeric_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
     data = _complete(distinct_transfers(spark, tables_dir, [KEY, *AMOUNTS, LABEL]))
-    fit_input = _labelled(VectorAssembler(inputCols=AMOUNTS, outputCol="features").transform(data))
-    fit_input = fit_input.select("features", "label").persist()
+    assembled = _labelled(VectorAssembler(inputCols=AMOUNTS, outputCol="features").transform(data))
+    fit_input, rows = cached_fit_input(assembled.select("features", "label"))
     try:
         model = fit_logistic(fit_input)
-        rows = fit_input.count()
     finally:
         fit_input.unpersist()
     table = [(t, c, rows) for t, c in coefficient_rows(model, AMOUNTS)]
