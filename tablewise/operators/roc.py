@@ -41,7 +41,11 @@ def exact_roc(df: DataFrame, score: Column | str, label: Column | str) -> DataFr
     At threshold ``t`` a row counts as flagged when its score is ``>= t``. The start
     row has a null threshold and both rates 0; a rate is null when its class is absent.
     """
-    counts = score_class_counts(df, score, label)
+    return roc_from_counts(score_class_counts(df, score, label))
+
+
+def roc_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`exact_roc` from a ``(score, pos, neg)`` table of :func:`score_class_counts`."""
     run = running_totals(counts, "score", ["pos", "neg"], descending=True)
     points = run.select(
         F.col("score").alias("threshold"),
@@ -65,7 +69,11 @@ def exact_auc(df: DataFrame, score: Column | str, label: Column | str) -> DataFr
     ``auc = sum over scores of neg(s) * (positives above s + pos(s) / 2) / (P * N)``,
     the trapezoid area under the exact curve and the Mann-Whitney statistic.
     """
-    counts = score_class_counts(df, score, label)
+    return auc_from_counts(score_class_counts(df, score, label))
+
+
+def auc_from_counts(counts: DataFrame) -> DataFrame:
+    """:func:`exact_auc` from a ``(score, pos, neg)`` table of :func:`score_class_counts`."""
     run = running_totals(counts, "score", ["pos", "neg"], descending=True)
     summary = run.agg(
         F.coalesce(F.max("total_pos"), F.lit(0)).cast("bigint").alias("positives"),
@@ -90,7 +98,12 @@ def binned_auc(df: DataFrame, score: Column | str, label: Column | str, bins: in
     one point per bin plus (0, 0) and (1, 1); ``auc`` is its trapezoid area. The bin
     table has at most ``bins`` rows, so ordering it in one task is bounded.
     """
-    counts = score_class_counts(df, score, label).withColumn("one", F.lit(1))
+    return binned_auc_from_counts(score_class_counts(df, score, label), bins)
+
+
+def binned_auc_from_counts(counts: DataFrame, bins: int = 1000) -> DataFrame:
+    """:func:`binned_auc` from a ``(score, pos, neg)`` table of :func:`score_class_counts`."""
+    counts = counts.withColumn("one", F.lit(1))
     run = running_totals(counts, "score", ["pos", "neg", "one"], descending=True)
     width = F.greatest(F.lit(1), F.ceil(F.col("total_one") / F.lit(float(bins))))
     per_bin = run.groupBy(F.floor((F.col("cum_one") - 1) / width).alias("bin")).agg(

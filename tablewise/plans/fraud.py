@@ -33,7 +33,13 @@ from tablewise.operators.logistic import (
     predicted_class,
     probability_of_positive,
 )
-from tablewise.operators.roc import binned_auc, exact_auc, exact_roc
+from tablewise.operators.roc import (
+    auc_from_counts,
+    binned_auc_from_counts,
+    exact_auc,
+    exact_roc,
+    score_class_counts,
+)
 from tablewise.operators.split import keyed_split
 from tablewise.tables import read_table
 
@@ -165,9 +171,12 @@ class FraudModel:
         return coefficient_rows(self.model, self.terms)
 
 
-def fit_holdout_model(spark: SparkSession, tables_dir: str) -> tuple[FraudModel, DataFrame]:
-    """Fit encoders and the model on training rows; return it with the test rows."""
-    data = split_transfers(spark, tables_dir)
+def fit_holdout_model(spark: SparkSession, tables_dir: str, data: DataFrame | None = None) -> tuple[FraudModel, DataFrame]:
+    """Fit encoders and the model on training rows; return it with the test rows.
+
+    ``data`` is the split table when the caller already holds it (for example cached).
+    """
+    data = split_transfers(spark, tables_dir) if data is None else data
     train = data.where(F.col("part") == "train")
     test = data.where(F.col("part") == "test")
     encoders = fit_encoders(train)
@@ -182,14 +191,24 @@ def fit_holdout_model(spark: SparkSession, tables_dir: str) -> tuple[FraudModel,
 
 
 def fraud_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row ``(n_train, n_test, auc)``: rows fitted, rows scored, exact holdout AUC."""
-    fm, test = fit_holdout_model(spark, tables_dir)
-    scored = fm.score(test).select("probability", F.col(LABEL).alias("y"))
-    auc = exact_auc(scored, "probability", "y")
-    return auc.select(
-        F.lit(fm.fitted_rows).cast("bigint").alias("n_train"),
-        (F.col("positives") + F.col("negatives")).cast("bigint").alias("n_test"),
-        "auc",
+    """One row ``(n_train, n_test, auc)``: rows fitted, rows scored, exact holdout AUC.
+
+    The split is cached for the encoder fit, the model fit and the scoring, and the
+    held-out rows are reduced once to class counts per distinct score.
+    """
+    data = split_transfers(spark, tables_dir).persist()
+    counts = None
+    try:
+        fm, test = fit_holdout_model(spark, tables_dir, data)
+        counts = score_class_counts(fm.score(test), "probability", LABEL).persist()
+        row = auc_from_counts(counts).collect()[0]
+    finally:
+        data.unpersist()
+        if counts is not None:
+            counts.unpersist()
+    return spark.createDataFrame(
+        [(fm.fitted_rows, row["positives"] + row["negatives"], row["auc"])],
+        "n_train bigint, n_test bigint, auc double",
     )
 
 
@@ -269,8 +288,12 @@ def _in_sample_result(spark: SparkSession, run: InSampleRun) -> DataFrame:
     scored = run.model.transform(run.fitted).select(
         probability_of_positive("probability").alias("probability"), F.col("label")
     )
-    auc = exact_auc(scored, "probability", "label").collect()[0]["auc"]
-    run.fitted.unpersist()
+    counts = score_class_counts(scored, "probability", "label").persist()
+    try:
+        auc = auc_from_counts(counts).collect()[0]["auc"]
+    finally:
+        counts.unpersist()
+        run.fitted.unpersist()
     row = (run.train_rows, run.fit_rows, run.intercept, *run.coefficients, auc)
     return spark.createDataFrame(
         [row],
@@ -303,8 +326,12 @@ def fraud_summary_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = run.model.transform(run.fitted).select(
         probability_of_positive("probability").alias("probability"), "label"
     )
-    out = binned_auc(scored, "probability", "label").collect()[0]
-    run.fitted.unpersist()
+    counts = score_class_counts(scored, "probability", "label").persist()
+    try:
+        out = binned_auc_from_counts(counts).collect()[0]
+    finally:
+        counts.unpersist()
+        run.fitted.unpersist()
     return spark.createDataFrame([(out["points"], out["auc"])], "points bigint, auc double")
 
 
