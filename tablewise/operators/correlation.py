@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,21 +80,37 @@ def join_with_hot_split(
     return hot_rows.unionByName(cold_rows)
 
 
-def average_ranks(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """``key`` plus each of ``cols`` replaced by its average rank (1-based) among all rows."""
+def _long_form(df: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
     positions = [F.struct(F.lit(i).alias("pos"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)]
-    long = df.select(key, F.explode(F.array(*positions)).alias("e")).select(key, "e.pos", "e.value")
-    counts = long.groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    return df.select(key, F.explode(F.array(*positions)).alias("e")).select(key, "e.pos", "e.value")
+
+
+def rank_lookup(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(pos, value, rank, n, total_n)``: the average rank of each distinct value per column."""
+    positions = [F.struct(F.lit(i).alias("pos"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)]
+    counts = (
+        df.select(F.explode(F.array(*positions)).alias("e"))
+        .groupBy("e.pos", "e.value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     run = running_totals(counts, "value", ["n"], partition_cols=["pos"])
-    ranks = run.select(
+    return run.select(
         "pos",
         "value",
         (F.col("cum_n") - F.col("n") + (F.col("n") + F.lit(1)) / 2.0).alias("rank"),
         "n",
         "total_n",
     )
-    joined = join_with_hot_split(long, ranks, ["pos", "value"], "n", "total_n").select(key, "pos", "rank")
-    return joined.groupBy(key).agg(
+
+
+def average_ranks(df: DataFrame, key: str, cols: Sequence[str], lookup: DataFrame | None = None) -> DataFrame:
+    """``key`` plus each of ``cols`` replaced by its average rank (1-based) among all rows.
+
+    ``lookup`` is a precomputed (for example cached) :func:`rank_lookup` of ``df``.
+    """
+    ranks = rank_lookup(df, cols) if lookup is None else lookup
+    joined = join_with_hot_split(_long_form(df, key, cols), ranks, ["pos", "value"], "n", "total_n")
+    return joined.select(key, "pos", "rank").groupBy(key).agg(
         *[F.max(F.when(F.col("pos") == i, F.col("rank"))).alias(c) for i, c in enumerate(cols)]
     )
 
@@ -104,7 +121,18 @@ def spearman_matrix(
     """Pearson correlation of average ranks; ``key`` must identify rows uniquely.
 
     Rows with a null in any of ``cols`` are dropped before ranking, so every pair
-    uses the same rows.
+    uses the same rows. The input is read by several passes (value counts, quantile
+    cuts, the rank lookup), so it is cached for the duration and the k x k result,
+    which is model-sized, is returned as a small local table.
     """
-    data = df.select(key, *cols).dropna(subset=list(cols))
-    return pearson_matrix(average_ranks(data, key, cols), cols, names)
+    data = df.select(key, *cols).dropna(subset=list(cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    lookup = None
+    try:
+        lookup = rank_lookup(data, cols).persist(StorageLevel.MEMORY_AND_DISK)
+        schema = pearson_matrix(data, cols, names).schema
+        rows = pearson_matrix(average_ranks(data, key, cols, lookup), cols, names).collect()
+    finally:
+        data.unpersist()
+        if lookup is not None:
+            lookup.unpersist()
+    return df.sparkSession.createDataFrame(rows, schema)
