@@ -25,7 +25,16 @@ def instant_to_ntz(c: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.expr(_EPOCH_NTZ))
 
 
+_HOUR_MICROS = 3_600_000_000
+
+
 def hour_start(c: Column | str) -> Column:
-    """Wall-clock hour of a ``timestamp_ntz`` value (the value truncated to the hour)."""
+    """Wall-clock hour of a ``timestamp_ntz`` value, still ``timestamp_ntz``.
+
+    ``date_trunc`` would return a zoned ``timestamp``; truncating epoch microseconds
+    keeps the type and does not depend on the session time zone.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.date_trunc("hour", col)
+    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), col)
+    hours = F.floor(micros / F.lit(_HOUR_MICROS)) * F.lit(_HOUR_MICROS)
+    return F.timestamp_add("MICROSECOND", hours, F.expr(_EPOCH_NTZ))
