@@ -1,8 +1,8 @@
 """A change-log sink for update-mode aggregations.
 
-Each micro-batch's updated rows are written to their own folder named by batch id.
-Rewriting a batch replaces only that batch's folder, so a batch replayed after a
-failure leaves the same result. The current table is the latest row per key.
+Each micro-batch's updated rows are written once to their own folder named by batch
+id; a batch replayed after a failure finds its committed folder and leaves it, so the
+result is the same. The current table is the latest row per key.
 """
 
 from __future__ import annotations
@@ -12,12 +12,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.sources.files import write_parquet_once
+
 
 def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<id>``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        write_parquet_once(batch, f"{path}/batch_id={batch_id}")
 
     return write
 

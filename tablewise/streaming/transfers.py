@@ -13,8 +13,9 @@ handled by :class:`TransferBatch` inside ``foreachBatch``:
 
 Nothing is dropped for being late: a transaction arriving days after its event time is
 compared with the target like any other, so the result does not depend on the order of
-arrival. Every output of batch ``n`` lives in a ``batch_id=n`` folder that a replay of
-the same batch rewrites, which makes each batch land exactly once across restarts.
+arrival. Every output of batch ``n`` lives in a ``batch_id=n`` folder written once: a
+replay of a batch whose outputs committed leaves them as they are, and the anti-join
+ignores the batch's own folder, so each batch lands exactly once across restarts.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tablewise.functions.time import hour_start
 from tablewise.operators.logistic import logistic_probability, predicted_class
 from tablewise.sources.csv import LOSSLESS_OPTIONS
+from tablewise.sources.files import write_parquet_once
 
 CORRUPT = "_corrupt_record"
 KEY = "txn_id"
@@ -105,7 +107,7 @@ class TransferBatch:
         batch = batch.persist()
         try:
             bad = batch.where(F.col(CORRUPT).isNotNull())
-            bad.write.mode("overwrite").parquet(f"{self.quarantine_dir}/batch_id={batch_id}")
+            write_parquet_once(bad, f"{self.quarantine_dir}/batch_id={batch_id}")
 
             good = batch.where(F.col(CORRUPT).isNull()).select(*self.columns).dropDuplicates([KEY])
             good = good.withColumn("ts_date", F.to_date(EVENT_TIME))
@@ -114,11 +116,11 @@ class TransferBatch:
             new = good if seen is None else good.join(seen, KEY, "left_anti")
             new = new.persist()
             try:
-                new.write.mode("overwrite").partitionBy("ts_date").parquet(f"{self.target_dir}/batch_id={batch_id}")
+                write_parquet_once(new, f"{self.target_dir}/batch_id={batch_id}", ["ts_date"])
                 if self.hourly_dir:
-                    hourly_deltas(new).write.mode("overwrite").parquet(f"{self.hourly_dir}/batch_id={batch_id}")
+                    write_parquet_once(hourly_deltas(new), f"{self.hourly_dir}/batch_id={batch_id}")
                 if self.scores_dir and self.model:
-                    self.model.score(new).write.mode("overwrite").parquet(f"{self.scores_dir}/batch_id={batch_id}")
+                    write_parquet_once(self.model.score(new), f"{self.scores_dir}/batch_id={batch_id}")
             finally:
                 new.unpersist()
         finally:

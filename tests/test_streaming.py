@@ -83,3 +83,13 @@ def test_word_count_stream_resumes_without_recounting(spark):
     words.start_word_count(spark, incoming, f"{work}/out", f"{work}/ck").awaitTermination()
     got = {r["word"]: r["count"] for r in words.word_totals(spark, f"{work}/out").collect()}
     assert got == {"a": 2, "b": 2, "c": 1, "Awesome": 1, "awesome": 1}
+
+
+def test_replayed_batch_keeps_its_committed_output(spark):
+    from tablewise.sources.files import write_parquet_once
+
+    folder = f"{new_work_dir(spark, 'once')}/batch_id=0"
+    first = spark.createDataFrame([(1,)], "x int")
+    assert write_parquet_once(first, folder)
+    assert not write_parquet_once(spark.createDataFrame([(2,)], "x int"), folder)
+    assert [r["x"] for r in spark.read.parquet(folder).collect()] == [1]
