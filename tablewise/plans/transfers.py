@@ -84,3 +84,28 @@ def transfer_feature_spearman(spark: SparkSession, tables_dir: str) -> DataFrame
     """Spearman matrix of the five money columns over distinct, fully populated rows."""
     df = distinct_transfers(spark, tables_dir, [KEY, *MONEY_COLUMNS])
     return spearman_matrix(df, KEY, MONEY_COLUMNS)
+
+
+# Balance changes within half a cent of the amount count as consistent.
+BALANCE_TOLERANCE = 0.005
+
+
+def transfer_balance_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per type text: how often the sender balance does not move by the amount.
+
+    Over distinct transactions with an amount and both sender balances:
+    ``mismatched`` counts rows where ``|new - old|`` differs from the amount by more
+    than half a cent (fees, concurrent postings, capped withdrawals), and
+    ``zero_balance`` rows where the sender balance is zero before and after. Both
+    weaken the balance columns as fraud features.
+    """
+    df = distinct_transfers(spark, tables_dir, [KEY, "type", "amount", "oldbalanceOrg", "newbalanceOrig"])
+    df = df.dropna(subset=["amount", "oldbalanceOrg", "newbalanceOrig"])
+    moved = F.abs(F.col("newbalanceOrig") - F.col("oldbalanceOrg"))
+    off = F.abs(moved - F.col("amount")) > F.lit(BALANCE_TOLERANCE)
+    zero = (F.col("oldbalanceOrg") == 0) & (F.col("newbalanceOrig") == 0)
+    return df.groupBy("type").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum(F.when(off, 1).otherwise(0)).cast("bigint").alias("mismatched"),
+        F.sum(F.when(zero, 1).otherwise(0)).cast("bigint").alias("zero_balance"),
+    ).withColumn("mismatch_rate", F.col("mismatched") / F.col("transactions"))

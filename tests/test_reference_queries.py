@@ -17,6 +17,7 @@ JOBS = {
     "feature_role_by_type": fraud.feature_role_by_type,
     "transfer_counts": transfers.transfer_counts,
     "fraud_rate_by_type": transfers.fraud_rate_by_type,
+    "transfer_balance_mismatch": transfers.transfer_balance_mismatch,
     "top_payees": transfers.top_payees,
     "transfer_amount_auc": fraud.transfer_amount_auc,
     "transfer_amount_roc": fraud.transfer_amount_roc,
