@@ -28,12 +28,13 @@ def brute_auc(scores, labels):
     return wins / (len(pos) * len(neg))
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 64])
-def test_running_totals_match_cumulative_sums(spark, buckets):
-    rnd = random.Random(buckets)
-    rows = [(g, float(v), rnd.randint(0, 5)) for g in ("a", "b") for v in rnd.sample(range(-50, 50), 40)]
+@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7, 1])
+def test_running_totals_match_cumulative_sums(spark, rows_per_bucket):
+    rnd = random.Random(rows_per_bucket)
+    rows = [(g, float(v), rnd.randint(0, 5)) for g, k in (("a", 40), ("b", 40), (None, 3)) for v in rnd.sample(range(-50, 50), k)]
     df = spark.createDataFrame(rows, "g string, v double, w long")
-    out = running_totals(df, "v", ["w"], partition_cols=["g"], descending=True, buckets=buckets).collect()
+    out = running_totals(df, "v", ["w"], partition_cols=["g"], descending=True, rows_per_bucket=rows_per_bucket).collect()
+    assert len(out) == len(rows)
     for r in out:
         same = [w for g, v, w in rows if g == r["g"]]
         assert r["total_w"] == sum(same)
@@ -42,7 +43,7 @@ def test_running_totals_match_cumulative_sums(spark, buckets):
 
 def test_running_totals_single_group_ascending(spark):
     df = spark.createDataFrame([(float(i), 1) for i in range(100)], "v double, one int")
-    out = {r["v"]: r["cum_one"] for r in running_totals(df, "v", ["one"], buckets=7).collect()}
+    out = {r["v"]: r["cum_one"] for r in running_totals(df, "v", ["one"], rows_per_bucket=9).collect()}
     assert all(out[float(i)] == i + 1 for i in range(100))
 
 
