@@ -129,3 +129,32 @@ def binned_auc_from_counts(counts: DataFrame, bins: int = 1000) -> DataFrame:
         (F.count(F.lit(1)) + F.lit(2)).cast("bigint").alias("points"),
         F.sum((F.col("fpr") - F.col("fpr0")) * (F.col("tpr") + F.col("tpr0")) / 2.0).alias("auc"),
     )
+
+
+def auc_by_group(df: DataFrame, score: Column | str, label: Column | str, groups: list[str]) -> DataFrame:
+    """Exact AUC per group: ``(*groups, positives, negatives, auc)``; groups must be few."""
+    s, y = _c(score), _c(label)
+    counts = (
+        df.select(*groups, s.cast("double").alias("score"), y.cast("double").alias("_y"))
+        .where(F.col("score").isNotNull())
+        .groupBy(*groups, "score")
+        .agg(
+            F.sum(F.when(F.col("_y") == 1.0, 1).otherwise(0)).cast("bigint").alias("pos"),
+            F.sum(F.when(F.col("_y") == 0.0, 1).otherwise(0)).cast("bigint").alias("neg"),
+        )
+    )
+    run = running_totals(counts, "score", ["pos", "neg"], partition_cols=groups, descending=True)
+    per = run.groupBy(*groups).agg(
+        F.max("total_pos").cast("bigint").alias("positives"),
+        F.max("total_neg").cast("bigint").alias("negatives"),
+        F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_area"),
+    )
+    return per.select(
+        *groups,
+        "positives",
+        "negatives",
+        F.when(
+            (F.col("positives") > 0) & (F.col("negatives") > 0),
+            F.col("_area") / (F.col("positives").cast("double") * F.col("negatives")),
+        ).alias("auc"),
+    )

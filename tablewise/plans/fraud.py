@@ -34,6 +34,7 @@ from tablewise.operators.logistic import (
     probability_of_positive,
 )
 from tablewise.operators.roc import (
+    auc_by_group,
     auc_from_counts,
     binned_auc_from_counts,
     exact_auc,
@@ -50,6 +51,8 @@ LABEL = "isFraud"
 CATEGORY = "type"
 AMOUNTS = ["amount", "oldbalanceOrg", "newbalanceOrig"]
 MODEL_COLUMNS = [KEY, CATEGORY, *AMOUNTS, LABEL]
+# Rows of the per-type profile that are reported (the largest groups).
+PROFILE_ROWS = 20
 
 
 def distinct_transfers(spark: SparkSession, tables_dir: str, cols: list[str] | None = None) -> DataFrame:
@@ -224,6 +227,30 @@ def fraud_holdout_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_roc(fm.score(test), "probability", LABEL)
 
 
+def fraud_scores_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out scores per type text: rows, frauds, mean probability and AUC within the type.
+
+    Shows where the model separates the classes beyond telling the types apart: a
+    type with one class has a null AUC.
+    """
+    fm, test = fit_holdout_model(spark, tables_dir)
+    scored = fm.score(test).select(CATEGORY, "probability", LABEL).persist()
+    try:
+        summary = scored.groupBy(CATEGORY).agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum(F.when(F.col(LABEL) == 1, 1).otherwise(0)).cast("bigint").alias("frauds"),
+            F.avg("probability").alias("mean_probability"),
+        )
+        within = auc_by_group(scored, "probability", LABEL, [CATEGORY]).select(CATEGORY, "auc")
+        rows = summary.join(within, CATEGORY, "left").collect()
+    finally:
+        scored.unpersist()
+    return spark.createDataFrame(
+        [tuple(r) for r in rows],
+        "type string, transactions bigint, frauds bigint, mean_probability double, auc double",
+    )
+
+
 def fraud_model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(term, coefficient)``: intercept, the three amounts, one per non-baseline type."""
     fm, _ = fit_holdout_model(spark, tables_dir)
@@ -240,7 +267,7 @@ class InSampleRun:
     train_rows: int
     test_rows: int
     distinct_types: int | None
-    rows_per_type: list[tuple[str | None, int]] | None
+    largest_types: list[tuple[str | None, int]] | None
     fit_rows: int
     intercept: float
     coefficients: list[float]
@@ -251,21 +278,30 @@ class InSampleRun:
 def run_in_sample(spark: SparkSession, tables_dir: str, profile: bool = True) -> InSampleRun:
     """The original job: encoders on training rows, numeric model fitted on test rows.
 
-    With ``profile`` the training part is described first (rows, distinct types, rows
-    per type), all from one grouped pass over the split.
+    With ``profile`` the training part is described first: rows and distinct types
+    from one aggregate, and the rows of the largest types.
     """
     data = split_transfers(spark, tables_dir).persist()
     try:
         train = data.where(F.col("part") == "train")
         test = data.where(F.col("part") == "test")
         if profile:
-            groups = data.groupBy("part", CATEGORY).agg(F.count(F.lit(1)).alias("n")).collect()
-            per_type = [(r[CATEGORY], int(r["n"])) for r in groups if r["part"] == "train"]
-            train_rows = sum(n for _, n in per_type)
-            test_rows = sum(int(r["n"]) for r in groups if r["part"] == "test")
-            distinct_types = sum(1 for t, _ in per_type if t is not None)
+            sizes = data.groupBy("part").agg(
+                F.count(F.lit(1)).alias("n"), F.count_distinct(CATEGORY).alias("types")
+            ).collect()
+            by_part = {r["part"]: r for r in sizes}
+            train_rows = int(by_part["train"]["n"]) if "train" in by_part else 0
+            test_rows = int(by_part["test"]["n"]) if "test" in by_part else 0
+            distinct_types = int(by_part["train"]["types"]) if "train" in by_part else 0
+            per_type = [
+                (r[CATEGORY], int(r["n"]))
+                for r in train.groupBy(CATEGORY).agg(F.count(F.lit(1)).alias("n"))
+                .orderBy(F.col("n").desc(), F.col(CATEGORY).asc_nulls_first())
+                .limit(PROFILE_ROWS)
+                .collect()
+            ]
             log.info("training rows %d, test rows %d, distinct types %d", train_rows, test_rows, distinct_types)
-            for t, n in sorted(per_type, key=lambda x: (-x[1], str(x[0]))):
+            for t, n in per_type:
                 log.info("  type %r: %d", t, n)
         else:
             counts = dict(data.groupBy("part").count().collect())

@@ -165,3 +165,19 @@ def test_feature_roles(spark, sf01):
     roles = {r["column"]: r["role"] for r in fraud.feature_role_by_type(spark, sf01).collect()}
     assert roles["isFraud"] == "label" and roles["txn_id"] == "key" and roles["type"] == "categorical"
     assert roles["amount"] == "numeric" and roles["step"] == "numeric" and roles["ts"] == "unused"
+
+
+def test_scores_by_type_agree_with_brute_force(spark, sf01):
+    per = {r["type"]: r for r in fraud.fraud_scores_by_type(spark, sf01).collect()}
+    scores = fraud.fit_holdout_model(spark, sf01)
+    fm, test = scores
+    rows = fm.score(test).select("type", "probability", "isFraud").collect()
+    assert sum(r["transactions"] for r in per.values()) == len(rows)
+    for t, r in per.items():
+        mine = [(x["probability"], x["isFraud"]) for x in rows if x["type"] == t]
+        assert r["transactions"] == len(mine) and r["frauds"] == sum(y for _, y in mine)
+        assert math.isclose(r["mean_probability"], sum(p for p, _ in mine) / len(mine), rel_tol=1e-9)
+        if 0 < r["frauds"] < len(mine):
+            assert math.isclose(r["auc"], brute_auc([p for p, _ in mine], [y for _, y in mine]), rel_tol=1e-9)
+        else:
+            assert r["auc"] is None
