@@ -268,3 +268,24 @@ def test_top_k_with_few_rows(spark, n):
     df = spark.createDataFrame([(i,) for i in range(n)], "x int")
     out = top_k(df, 3, [F.col("x").desc()]).collect()
     assert [r["rank"] for r in out] == list(range(1, min(n, 3) + 1))
+
+
+def test_train_test_split_forms(spark):
+    from tablewise.operators.split import train_test_split
+
+    df = spark.range(1000).withColumnRenamed("id", "k")
+    a, b = train_test_split(df, key="k")
+    assert a.count() + b.count() == 1000 and a.join(b, "k").count() == 0
+    r1, r2 = train_test_split(df, seed=3)
+    assert r1.count() + r2.count() == 1000 and r1.join(r2, "k").count() == 0
+
+
+def test_dense_values_to_ml_vector(spark):
+    from tablewise.functions.vectors import to_ml_vector
+
+    df = spark.createDataFrame(
+        [([1.0, 2.0], None), (None, (3, [1], [5.0])), (None, None)],
+        "dense array<double>, sparse struct<size:int, indices:array<int>, values:array<double>>",
+    )
+    out = df.select(to_ml_vector(dense_values("dense", "sparse")).alias("v")).collect()
+    assert [None if r["v"] is None else r["v"].toArray().tolist() for r in out] == [[1.0, 2.0], [0.0, 5.0, 0.0], None]
