@@ -177,17 +177,27 @@ class FraudModel:
 def fit_holdout_model(spark: SparkSession, tables_dir: str, data: DataFrame | None = None) -> tuple[FraudModel, DataFrame]:
     """Fit encoders and the model on training rows; return it with the test rows.
 
-    ``data`` is the split table when the caller already holds it (for example cached).
+    ``data`` is the split table when the caller already holds it (for example cached);
+    otherwise the split is cached while fitting and released before returning, so
+    the returned test rows are recomputed from the tables when they are used.
     """
-    data = split_transfers(spark, tables_dir) if data is None else data
-    train = data.where(F.col("part") == "train")
-    test = data.where(F.col("part") == "test")
-    encoders = fit_encoders(train)
-    fit_input, fitted = cached_fit_input(_labelled(encoders.transform(_complete(train))).select("features", "label"))
+    own = data is None
+    if own:
+        data = split_transfers(spark, tables_dir).persist()
     try:
-        model = fit_logistic(fit_input)
+        train = data.where(F.col("part") == "train")
+        encoders = fit_encoders(train)
+        fit_input, fitted = cached_fit_input(
+            _labelled(encoders.transform(_complete(train))).select("features", "label")
+        )
+        try:
+            model = fit_logistic(fit_input)
+        finally:
+            fit_input.unpersist()
     finally:
-        fit_input.unpersist()
+        if own:
+            data.unpersist()
+    test = data.where(F.col("part") == "test")
     labels = fitted_labels(encoders)
     terms = AMOUNTS + [f"type={t}" for t in labels[:-1]]
     return FraudModel(encoders, model, terms, fitted), test
