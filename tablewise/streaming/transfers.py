@@ -6,8 +6,8 @@ handled by :class:`TransferBatch` inside ``foreachBatch``:
 1. rows that do not fit the schema go to the quarantine;
 2. the rest are reduced to one row per transaction id, and ids already in the target
    table are removed with an anti-join. The target is partitioned by event date and
-   only the dates present in the batch are read, so the check touches the days a
-   batch can collide with rather than the whole table;
+   only the date folders present in the batch are listed and read, so the check
+   touches the days a batch can collide with rather than the whole table;
 3. the new rows are appended to the target and, optionally, summarised into hourly
    deltas and scored with a fixed model.
 
@@ -96,11 +96,16 @@ class TransferBatch:
         self.columns = self.schema.fieldNames()
 
     def _seen(self, spark: SparkSession, batch_id: int, dates: list) -> DataFrame | None:
+        """Ids already stored for ``dates``; only those date folders are listed and read."""
+        if not dates:
+            return None
+        wanted = ",".join(sorted(str(d) for d in dates))
+        pattern = f"{self.target_dir}/batch_id=*/ts_date={{{wanted}}}"
         try:
-            target = spark.read.parquet(self.target_dir)
+            target = spark.read.option("basePath", self.target_dir).parquet(pattern)
         except AnalysisException:
             return None
-        return target.where((F.col("batch_id") != batch_id) & F.col("ts_date").isin(dates)).select(KEY)
+        return target.where(F.col("batch_id") != batch_id).select(KEY)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
