@@ -36,7 +36,23 @@ def _group_filter(keys: Sequence[str], group: tuple) -> Column:
     return cond
 
 
+def _cut_points(quantiles: list[float] | None, most: int, buckets: int) -> list[float]:
+    """``buckets - 1`` cut points from the ``most - 1`` quantiles at ``1/most, 2/most, ...``.
+
+    Cut ``i`` is the quantile at ``i / buckets``; repeated values collapse into one cut.
+    """
+    if not quantiles:
+        return []
+    picks = {float(quantiles[min(len(quantiles), round(i * most / buckets)) - 1]) for i in range(1, buckets)}
+    return sorted(picks)
+
+
 def _bucketed(data: DataFrame, keys: list[str], order_col: str, rows_per_bucket: int, max_buckets: int) -> DataFrame:
+    """``data`` with ``_bucket`` per group, or unchanged when every group fits one bucket.
+
+    One aggregate counts rows per group; a second computes quantiles, only for the
+    groups that need more than one bucket.
+    """
     sizes = {tuple(r[k] for k in keys): r["_n"] for r in data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()}
     wanted = {g: min(max_buckets, max(1, math.ceil(n / rows_per_bucket))) for g, n in sizes.items()}
     split = {g: b for g, b in wanted.items() if b > 1}
@@ -57,9 +73,7 @@ def _bucketed(data: DataFrame, keys: list[str], order_col: str, rows_per_bucket:
     done = set()
     for r in cut_rows:
         g = tuple(r[k] for k in keys)
-        step = most / split[g]
-        cuts = sorted({float(r["_cuts"][min(len(r["_cuts"]) - 1, int(round(i * step)) - 1)])
-                       for i in range(1, split[g])}) if r["_cuts"] else []
+        cuts = _cut_points(r["_cuts"], most, split[g])
         rows = data.where(_group_filter(keys, g))
         if cuts:
             bucketizer = Bucketizer(

@@ -45,3 +45,17 @@ def test_correlation_ranks_have_no_single_partition_row_shuffle(spark, sf01):
     df = transfers.transfer_feature_spearman(spark, sf01)
     p = df._jdf.queryExecution().sparkPlan().toString()
     assert "CartesianProduct" not in p
+
+
+@pytest.mark.parametrize("job", [fraud.transfer_amount_auc, fraud.transfer_amount_roc], ids=lambda j: j.__name__)
+def test_running_totals_plan_has_no_nested_loop_join(spark, sf01, job):
+    p = plan(job(spark, sf01))
+    assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
+
+
+def test_bucketed_running_totals_plan_has_no_nested_loop_join(spark):
+    from tablewise.operators.running import running_totals
+
+    df = spark.range(5000).selectExpr("cast(id as double) v", "1 as one")
+    p = plan(running_totals(df, "v", ["one"], rows_per_bucket=1000))
+    assert "BroadcastHashJoin" in p and "BroadcastNestedLoopJoin" not in p
