@@ -170,6 +170,24 @@ class FraudModel:
             "prediction", F.col("prediction").cast("int")
         )
 
+    def score_all(self, df: DataFrame) -> DataFrame:
+        """``(txn_id, probability, prediction, isFraud)`` for every row of ``df``.
+
+        Rows the model cannot score (a null or unseen type, or a missing amount) keep
+        null probability and prediction. The category list is model-sized, so the
+        split into scorable and other rows is a plain filter, not a join.
+        """
+        categories = fitted_labels(self.encoders)
+        usable = F.col(CATEGORY).isin(categories)
+        for c in AMOUNTS:
+            usable = usable & F.col(c).isNotNull()
+        usable = F.coalesce(usable, F.lit(False))
+        scored = self.score(df.where(usable)).select(KEY, "probability", "prediction", LABEL)
+        rest = df.where(~usable).select(
+            KEY, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"), LABEL
+        )
+        return scored.unionByName(rest)
+
     def coefficients(self) -> list[tuple[str, float]]:
         return coefficient_rows(self.model, self.terms)
 
@@ -226,9 +244,12 @@ def fraud_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(txn_id, probability, prediction, isFraud)`` for every scored held-out row."""
+    """``(txn_id, probability, prediction, isFraud)`` for every held-out transaction.
+
+    Rows the model cannot score have null probability and prediction.
+    """
     fm, test = fit_holdout_model(spark, tables_dir)
-    return fm.score(test).select(KEY, "probability", "prediction", LABEL)
+    return fm.score_all(test)
 
 
 def fraud_holdout_roc(spark: SparkSession, tables_dir: str) -> DataFrame:

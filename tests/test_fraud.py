@@ -122,8 +122,10 @@ def test_in_sample_scores_follow_the_model(spark, sf01):
 def test_holdout_auc_and_counts(spark, request, which):
     tables = request.getfixturevalue(which)
     got = fraud.fraud_model_holdout(spark, tables).collect()[0]
-    scores = fraud.fraud_holdout_scores(spark, tables).collect()
+    every = fraud.fraud_holdout_scores(spark, tables).collect()
+    scores = [r for r in every if r["probability"] is not None]
     assert len(scores) == got["n_test"]
+    assert all(r["prediction"] is None for r in every if r["probability"] is None)
     auc = brute_auc([r["probability"] for r in scores], [r["isFraud"] for r in scores])
     assert math.isclose(got["auc"], auc, rel_tol=1e-6)
     assert got["auc"] > 0.8
@@ -134,6 +136,8 @@ def test_holdout_auc_and_counts(spark, request, which):
         AND oldbalanceOrg IS NOT NULL AND newbalanceOrig IS NOT NULL"""
     ).fetchone()[0]
     assert got["n_train"] == used_train
+    test_ids = con.execute(f"SELECT count(DISTINCT txn_id) FROM transfers WHERE {SPLIT} >= 70").fetchone()[0]
+    assert len(every) == test_ids and len({r["txn_id"] for r in every}) == test_ids
     terms = [r["term"] for r in fraud.fraud_model_coefficients(spark, tables).collect()]
     n_types = con.execute(
         f"SELECT count(DISTINCT type) FROM (SELECT DISTINCT txn_id, type FROM transfers) WHERE {SPLIT} < 70"
