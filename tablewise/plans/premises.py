@@ -24,8 +24,9 @@ from pyspark.sql.types import (
 from tablewise.functions.columns import array_item, composite_key, split_item
 from tablewise.operators.combine import round_robin, union_to_schema
 from tablewise.operators.profile import partition_profile
-from tablewise.sources.csv import schema_to_json
+from tablewise.sources.csv import schema_to_json, store_schema
 from tablewise.tables import read_table
+from tablewise.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -131,9 +132,15 @@ def premises_flat_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def premises_schema_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(position, column, type, schema_json)`` for the cleaned flat registry; no data read."""
+def premises_schema_export(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """``(position, column, type, schema_json)`` for the cleaned flat registry; no data read.
+
+    The schema JSON is also stored at ``path`` (a new shared folder by default) so later
+    batches can be read under it with ``read_csv_pinned(..., load_schema(spark, path))``.
+    """
     schema = clean_flat_registry(read_table(spark, tables_dir, "premises_flat")).schema
+    stored = store_schema(spark, schema, path or new_work_dir(spark, "premises-schema"))
+    log.info("stored clean flat registry schema at %s", stored)
     text = schema_to_json(schema)
     rows = [(i, f.name, f.dataType.simpleString(), text) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, column string, type string, schema_json string")

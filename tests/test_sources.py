@@ -117,3 +117,22 @@ def test_external_table_pads_nulls_and_is_idempotent(spark):
     assert len(brewery_name_limit(spark, "brewtest", "b", n=2).collect()) == 2
     spark.sql("DROP TABLE brewtest.b")
     assert spark.read.text(files).count() == 4
+
+
+def test_schema_export_stores_loadable_schema(spark, sf01):
+    from tablewise.plans.premises import premises_schema_export
+
+    path = new_work_dir(spark, "schema-export")
+    rows = premises_schema_export(spark, sf01, path).collect()
+    assert load_schema(spark, path).fieldNames() == [r["column"] for r in sorted(rows, key=lambda r: r["position"])]
+
+
+def test_bad_lines_are_quarantined_apart_from_good(spark, sf01):
+    from tablewise.plans.breweries import brewery_bad_lines
+
+    out = new_work_dir(spark, "brewery-q")
+    bad = brewery_bad_lines(spark, sf01, out)
+    good = spark.read.parquet(f"{out}/good")
+    total = spark.read.parquet(f"{sf01}/brewery_lines.parquet").where("line_no > 1").count()
+    assert good.count() + bad.count() == total
+    assert good.join(bad, "line_id").count() == 0
