@@ -125,10 +125,14 @@ def harmonise(flat: DataFrame, nested: DataFrame) -> DataFrame:
     return union_to_schema([flat_to_harmonised(flat), flatten_nested_registry(nested)], HARMONISED)
 
 
-def premises_flat_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned flat registry; its schema is logged as JSON for later batches."""
+def premises_flat_ingest(spark: SparkSession, tables_dir: str, schema_path: str | None = None) -> DataFrame:
+    """The cleaned flat registry; its schema is exported as JSON text for later batches.
+
+    The JSON is stored at ``schema_path`` (a new shared folder by default) and logged.
+    """
     out = clean_flat_registry(read_table(spark, tables_dir, "premises_flat"))
-    log.info("clean flat registry schema: %s", schema_to_json(out.schema))
+    stored = store_schema(spark, out.schema, schema_path or new_work_dir(spark, "premises-flat-schema"))
+    log.info("clean flat registry schema (stored at %s): %s", stored, schema_to_json(out.schema))
     return out
 
 
