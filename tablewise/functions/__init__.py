@@ -10,7 +10,7 @@ from tablewise.functions.columns import (
 )
 from tablewise.functions.text import TOKEN_SEPARATORS, tokens
 from tablewise.functions.time import hour_start, ntz_to_instant, instant_to_ntz
-from tablewise.functions.vectors import dense_values
+from tablewise.functions.vectors import dense_values, to_ml_vector
 
 __all__ = [
     "array_item",
@@ -25,4 +25,5 @@ __all__ = [
     "ntz_to_instant",
     "instant_to_ntz",
     "dense_values",
+    "to_ml_vector",
 ]
