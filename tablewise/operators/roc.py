@@ -52,8 +52,9 @@ def roc_from_counts(counts: DataFrame) -> DataFrame:
         _rate(F.col("cum_neg"), F.col("total_neg")).alias("fpr"),
         _rate(F.col("cum_pos"), F.col("total_pos")).alias("tpr"),
     )
-    totals = counts.agg(
-        F.coalesce(F.sum("pos"), F.lit(0)).alias("p"), F.coalesce(F.sum("neg"), F.lit(0)).alias("n")
+    # The class totals ride along on every running-total row; one row carries them.
+    totals = run.agg(
+        F.coalesce(F.max("total_pos"), F.lit(0)).alias("p"), F.coalesce(F.max("total_neg"), F.lit(0)).alias("n")
     )
     start = totals.select(
         F.lit(None).cast("double").alias("threshold"),
