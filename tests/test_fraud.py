@@ -145,7 +145,9 @@ def test_holdout_auc_and_counts(spark, request, which):
     assert terms[:4] == ["intercept", *fraud.AMOUNTS] and len(terms) == 4 + n_types - 1
 
 
-def test_holdout_roc_is_exact_curve(spark, sf01):
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_holdout_roc_is_exact_curve(spark, request, which):
+    sf01 = request.getfixturevalue(which)
     roc = fraud.fraud_holdout_roc(spark, sf01).collect()
     pts = sorted((r for r in roc if r["threshold"] is not None), key=lambda r: -r["threshold"])
     assert pts[-1]["fpr"] == 1.0 and pts[-1]["tpr"] == 1.0
