@@ -173,7 +173,9 @@ def test_feature_roles(spark, sf01):
     assert roles["amount"] == "numeric" and roles["step"] == "numeric" and roles["ts"] == "unused"
 
 
-def test_scores_by_type_agree_with_brute_force(spark, sf01):
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_scores_by_type_agree_with_brute_force(spark, request, which):
+    sf01 = request.getfixturevalue(which)
     per = {r["type"]: r for r in fraud.fraud_scores_by_type(spark, sf01).collect()}
     scores = fraud.fit_holdout_model(spark, sf01)
     fm, test = scores
