@@ -1,0 +1,33 @@
+"""Connected components of a link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablewise.llm.common import stored
+
+
+def smallest_reachable(links: DataFrame, a: str, b: str) -> DataFrame:
+    """For every linked node, the smallest node it can reach: columns node, component.
+
+    Alternates two steps until nothing changes: each node passes its smallest neighbour to
+    its larger neighbours, then to its smaller ones. The number of steps grows with the
+    logarithm of the longest chain. A node with very many links is only ever aggregated
+    and joined, so no task has to hold its neighbours.
+    """
+    links = stored(links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "links")
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+                links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+            )
+        seen = state
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.filter(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(least, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = stored(smaller.unionByName(least.select("u", F.col("m").alias("v"))).distinct(), "links")
