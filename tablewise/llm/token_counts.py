@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewise.llm.common import stored, text_or_empty
 
 BLANK = "▁"
-FREQUENT = 100_000
+FREQUENT = 300_000
 """Pre-tokens counted by a broadcast table; the rarer ones go through a shuffle join."""
 
 
@@ -70,6 +70,7 @@ def count_tokens(
     common = looked_up.groupBy(id_col).agg(F.coalesce(F.sum("known"), F.lit(0)).alias("n"))
     rare = (
         looked_up.filter(F.col("known").isNull())
+        .repartition("word")  # serves the counting and the join: rare words travel once
         .groupBy(id_col, "word")
         .agg(F.count(F.lit(1)).alias("times"))
         .join(pieces.select("word", "pieces"), "word")
