@@ -1,70 +1,62 @@
-"""Category encoding with MLlib: index by training frequency, one-hot, assemble.
+"""Feature encoding for models: text columns as one-hot codes beside numeric columns.
 
-Only model-sized data reaches the driver: the fitted category list.
+Only model-sized data reaches the driver: the categories of the training rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def category_indexer(col: str, out_col: str | None = None) -> StringIndexer:
-    """Index 0 for the most frequent category, ties by text; null and unseen rows are dropped."""
-    return StringIndexer(
-        inputCol=col,
-        outputCol=out_col or f"{col}_index",
-        stringOrderType="frequencyDesc",
-        handleInvalid="skip",
-    )
+@dataclass(frozen=True)
+class FeatureEncoder:
+    """Numeric columns, and per text column its categories with their training rows.
 
-
-def one_hot(index_col: str, out_col: str) -> OneHotEncoder:
-    """k categories to k-1 slots; the last (least frequent) category is all zeros."""
-    return OneHotEncoder(inputCols=[index_col], outputCols=[out_col], dropLast=True)
-
-
-def encoding_pipeline(categorical: str, numeric: Sequence[str], features_col: str = "features",
-                      include_categorical: bool = True) -> Pipeline:
-    """Index, one-hot and assemble ``numeric`` (then the category code) into one vector."""
-    idx, code = f"{categorical}_index", f"{categorical}_code"
-    inputs = list(numeric) + ([code] if include_categorical else [])
-    return Pipeline(
-        stages=[
-            category_indexer(categorical, idx),
-            one_hot(idx, code),
-            VectorAssembler(inputCols=inputs, outputCol=features_col),
-        ]
-    )
-
-
-def fitted_labels(model: PipelineModel | StringIndexerModel) -> list[str]:
-    """Category texts in index order from a fitted indexer or a pipeline holding one."""
-    if isinstance(model, StringIndexerModel):
-        return list(model.labelsArray[0])
-    for stage in model.stages:
-        if isinstance(stage, StringIndexerModel):
-            return list(stage.labelsArray[0])
-    raise ValueError("no fitted category indexer in the pipeline")
-
-
-def index_table(spark: SparkSession, train: DataFrame, col: str, labels: Sequence[str]) -> DataFrame:
-    """``(col, <col>_index, training_rows)`` for each fitted category.
-
-    The label list is model-sized (one entry per category), so it is broadcast.
+    Categories are ordered by training rows, most first, ties by text. One with ``k``
+    categories takes ``k - 1`` slots; the last category, and a lone one, is all zeros.
     """
-    lab = spark.createDataFrame(
-        [(t, float(i)) for i, t in enumerate(labels)], f"{col} string, {col}_index double"
-    )
-    counts = train.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("training_rows"))
-    return counts.join(F.broadcast(lab), col).select(col, f"{col}_index", "training_rows")
-
 
-def as_array(vector_col: str) -> F.Column:
-    """An ML vector column as ``array<double>``."""
-    return vector_to_array(F.col(vector_col))
+    numeric: list[str]
+    categories: dict[str, list[tuple[str, int]]]
+
+    def _texts(self, name: str, last: int | None = None) -> Column:
+        return F.array(*(F.lit(t) for t, _ in self.categories[name][:last])).cast("array<string>")
+
+    def index(self, name: str) -> Column:
+        """Place of the text among the categories, from 0; null if it is null or was not seen."""
+        place = F.array_position(self._texts(name), F.col(name))
+        return F.when(place > 0, (place - 1).cast("double"))
+
+    def code(self, name: str) -> Column:
+        """One-hot code as an array of doubles."""
+        return F.transform(self._texts(name, -1), lambda t: (t == F.col(name)).cast("double"))
+
+    def usable(self) -> Column:
+        """Whether all numbers are there and all texts were seen in training."""
+        parts = [F.col(c).isNotNull() for c in self.numeric] + [self.index(c).isNotNull() for c in self.categories]
+        out = F.lit(True)
+        for p in parts:
+            out = out & p
+        return out
+
+    def features(self, codes: bool = True) -> Column:
+        """The numbers, then the code of each text column, as one array of doubles."""
+        numbers = F.array(*(F.col(c).cast("double") for c in self.numeric)).cast("array<double>")
+        return F.concat(numbers, *(self.code(c) for c in self.categories)) if codes else numbers
+
+    def terms(self) -> list[str]:
+        """Names of the features, in order."""
+        return self.numeric + [f"{c}={t}" for c, found in self.categories.items() for t, _ in found[:-1]]
+
+
+def fit_encoder(train: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> FeatureEncoder:
+    """Collect the categories of each text column; nulls are none."""
+    found = {}
+    for name in categorical:
+        rows = train.where(F.col(name).isNotNull()).groupBy(name).agg(F.count(F.lit(1)).alias("n")).collect()
+        found[name] = sorted(((r[name], r["n"]) for r in rows), key=lambda x: (-x[1], x[0]))
+    return FeatureEncoder(list(numeric), found)

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Convergence: the tolerance is far below MLlib's default so the fit reaches the
@@ -20,49 +19,35 @@ FIT_TOL = 1e-12
 FIT_MAX_ITER = 400
 
 
-# Rows per partition of a cached model input. Every optimiser step runs one task per
-# partition, so the input is packed into about this many rows per task: small inputs
-# are not split into many tiny tasks and large ones still spread over the cluster.
-ROWS_PER_FIT_PARTITION = 2_000_000
-
-
-def cached_fit_input(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> tuple[DataFrame, int]:
-    """Cache a model input sized to its row count; returns the cached frame and the count.
-
-    The caller unpersists it when the fit is done. Lost cached blocks are recomputed
-    from lineage, so an executor loss during fitting is survived.
-    """
-    first = df.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = first.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    if wanted >= first.rdd.getNumPartitions():
-        return first, rows
-    packed = first.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
-    packed.count()
-    first.unpersist()
-    return packed, rows
-
-
 def fit_logistic(
     df: DataFrame,
     features_col: str = "features",
     label_col: str = "label",
     tol: float = FIT_TOL,
     max_iter: int = FIT_MAX_ITER,
+    penalty: float = 0.0,
+    scale: bool = True,
 ) -> LogisticRegressionModel:
-    """Maximum-likelihood fit with intercept and no penalty (``label`` must be 0.0/1.0)."""
+    """Maximum-likelihood fit with intercept (``label`` must be 0.0/1.0).
+
+    ``penalty`` is half the weight of the squared coefficients, of scaled features if
+    ``scale``. Raises if the optimiser has not settled after ``max_iter`` steps.
+    """
     lr = LogisticRegression(
         featuresCol=features_col,
         labelCol=label_col,
         family="binomial",
-        regParam=0.0,
+        regParam=penalty,
         elasticNetParam=0.0,
         fitIntercept=True,
-        standardization=True,
+        standardization=scale,
         tol=tol,
         maxIter=max_iter,
     )
-    return lr.fit(df)
+    model = lr.fit(df)
+    if model.hasSummary and model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the logistic fit did not settle within {max_iter} steps")
+    return model
 
 
 def coefficient_rows(model: LogisticRegressionModel, names: Sequence[str]) -> list[tuple[str, float]]:
@@ -73,11 +58,6 @@ def coefficient_rows(model: LogisticRegressionModel, names: Sequence[str]) -> li
     return [("intercept", float(model.intercept))] + [(n, float(w)) for n, w in zip(names, coefs)]
 
 
-def coefficient_table(spark: SparkSession, model: LogisticRegressionModel, names: Sequence[str]) -> DataFrame:
-    """``(term, coefficient)`` rows; model-sized, built on the driver."""
-    return spark.createDataFrame(coefficient_rows(model, names), "term string, coefficient double")
-
-
 def probability_of_positive(probability_col: str = "probability") -> Column:
     """P(label = 1) from MLlib's probability vector."""
     return vector_to_array(F.col(probability_col))[1]

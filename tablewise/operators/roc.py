@@ -95,9 +95,9 @@ def binned_auc(df: DataFrame, score: Column | str, label: Column | str, bins: in
     """One row ``(points, auc)`` of the down-sampled ROC curve MLlib's summaries report.
 
     Distinct scores, in descending order, are merged into consecutive bins of
-    ``ceil(distinct / bins)`` scores, so there are at most ``bins`` bins. The curve has
-    one point per bin plus (0, 0) and (1, 1); ``auc`` is its trapezoid area. The bin
-    table has at most ``bins`` rows, so ordering it in one task is bounded.
+    ``floor(distinct / bins)`` scores (at least one), which makes fewer than ``2 * bins``
+    of them, so ordering the bins in one task is bounded. The curve has one point per bin
+    plus (0, 0) and (1, 1); ``auc`` is its trapezoid area, null if a class is absent.
     """
     return binned_auc_from_counts(score_class_counts(df, score, label), bins)
 
@@ -106,7 +106,7 @@ def binned_auc_from_counts(counts: DataFrame, bins: int = 1000) -> DataFrame:
     """:func:`binned_auc` from a ``(score, pos, neg)`` table of :func:`score_class_counts`."""
     counts = counts.withColumn("one", F.lit(1))
     run = running_totals(counts, "score", ["pos", "neg", "one"], descending=True)
-    width = F.greatest(F.lit(1), F.ceil(F.col("total_one") / F.lit(float(bins))))
+    width = F.greatest(F.lit(1), F.floor(F.col("total_one") / F.lit(bins)))
     per_bin = run.groupBy(F.floor((F.col("cum_one") - 1) / width).alias("bin")).agg(
         F.sum("pos").alias("pos"),
         F.sum("neg").alias("neg"),
@@ -117,8 +117,8 @@ def binned_auc_from_counts(counts: DataFrame, bins: int = 1000) -> DataFrame:
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     curve = per_bin.select(
         "bin",
-        (F.sum("neg").over(upto) / F.col("n")).alias("fpr"),
-        (F.sum("pos").over(upto) / F.col("p")).alias("tpr"),
+        _rate(F.sum("neg").over(upto), F.col("n")).alias("fpr"),
+        _rate(F.sum("pos").over(upto), F.col("p")).alias("tpr"),
     )
     prev = curve.select(
         "fpr",

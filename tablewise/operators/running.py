@@ -2,18 +2,10 @@
 
 A cumulative sum over a global order is usually written as
 ``sum(x) over (order by v)``; with no partition key Spark moves every row to one task.
-Here each group's values are cut into buckets of about ``rows_per_bucket`` rows at
-approximate quantiles, running sums are taken inside each bucket (a partitioned
-window), and each bucket adds the total of the buckets before it:
-
-* one small aggregate counts rows per group and fixes the number of buckets, so a
-  group that fits one task gets one bucket and no quantile pass at all;
-* the cut points (at most ``max_buckets`` per group) are assigned with MLlib's
-  ``Bucketizer``, a binary search in the JVM;
-* the per-bucket table holds at most ``groups x max_buckets`` rows, so broadcasting
-  its offsets is bounded by construction.
-
-The partition columns must have few groups (for example one per matrix column).
+Here Spark's range partitioning, which samples the values to balance its partitions, cuts
+the rows into buckets of about ``rows_per_bucket``. Running sums are taken inside each
+bucket, and each bucket adds the totals of those before it. The same plan serves every
+size: a small table gets one bucket.
 """
 
 from __future__ import annotations
@@ -21,80 +13,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 20_000
-
-
-def _group_filter(keys: Sequence[str], group: tuple) -> Column:
-    cond = F.lit(True)
-    for k, v in zip(keys, group):
-        cond = cond & F.col(k).eqNullSafe(F.lit(v))
-    return cond
-
-
-def _cut_points(quantiles: list[float] | None, most: int, buckets: int) -> list[float]:
-    """``buckets - 1`` cut points from the ``most - 1`` quantiles at ``1/most, 2/most, ...``.
-
-    Cut ``i`` is the quantile at ``i / buckets``; repeated values collapse into one cut.
-    """
-    if not quantiles:
-        return []
-    picks = {float(quantiles[min(len(quantiles), round(i * most / buckets)) - 1]) for i in range(1, buckets)}
-    return sorted(picks)
+from tablewise.workspace import stored
 
-
-def _bucketed(data: DataFrame, keys: list[str], order_col: str, rows_per_bucket: int, max_buckets: int) -> DataFrame:
-    """``data`` with ``_bucket`` per group, or unchanged when every group fits one bucket.
-
-    One aggregate counts rows per group; a second computes quantiles, only for the
-    groups that need more than one bucket.
-    """
-    sizes = {tuple(r[k] for k in keys): r["_n"] for r in data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).collect()}
-    wanted = {g: min(max_buckets, max(1, math.ceil(n / rows_per_bucket))) for g, n in sizes.items()}
-    split = {g: b for g, b in wanted.items() if b > 1}
-    if not split:
-        return data
-
-    most = max(split.values())
-    probs = [i / most for i in range(1, most)]
-    accuracy = max(10_000, 4 * most)
-    needs_cuts = F.lit(False)
-    for g in split:
-        needs_cuts = needs_cuts | _group_filter(keys, g)
-    cut_rows = data.where(needs_cuts).groupBy(*keys).agg(
-        F.percentile_approx(F.col(order_col).cast("double"), probs, accuracy).alias("_cuts")
-    ).collect()
-
-    parts = []
-    done = set()
-    for r in cut_rows:
-        g = tuple(r[k] for k in keys)
-        cuts = _cut_points(r["_cuts"], most, split[g])
-        rows = data.where(_group_filter(keys, g))
-        if cuts:
-            bucketizer = Bucketizer(
-                splits=[-math.inf, *cuts, math.inf], inputCol="_order", outputCol="_b", handleInvalid="keep"
-            )
-            rows = bucketizer.transform(rows.withColumn("_order", F.col(order_col).cast("double")))
-            rows = rows.withColumn("_bucket", F.col("_b").cast("int")).drop("_order", "_b")
-        else:
-            rows = rows.withColumn("_bucket", F.lit(0))
-        parts.append(rows)
-        done.add(g)
-    rest = [g for g in sizes if g not in done]
-    if rest:
-        cond = F.lit(False)
-        for g in rest:
-            cond = cond | _group_filter(keys, g)
-        parts.append(data.where(cond).withColumn("_bucket", F.lit(0)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+ROWS_PER_BUCKET = 1_000_000
 
 
 def running_totals(
@@ -104,50 +28,37 @@ def running_totals(
     partition_cols: Sequence[str] = (),
     descending: bool = False,
     rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
 ) -> DataFrame:
     """Add ``cum_<c>`` (inclusive running sum in ``order_col`` order) and ``total_<c>``.
 
     ``df`` must hold one row per distinct ``order_col`` value within each group of
-    ``partition_cols`` (aggregate first). Null order values are not allowed.
+    ``partition_cols`` (aggregate first). Null order values are not allowed. The rows are
+    stored once, so ``df`` itself is worked out a single time.
     """
-    parts = list(partition_cols)
-    data = df if parts else df.withColumn("_one", F.lit(0))
-    keys = parts if parts else ["_one"]
-    bucketed = _bucketed(data, keys, order_col, rows_per_bucket, max_buckets)
-    value = F.col(order_col)
-    row_order = value.desc() if descending else value.asc()
+    data = stored(df if partition_cols else df.withColumn("_one", F.lit(0)), "running-totals")
+    keys = list(partition_cols) or ["_one"]
+    buckets = max(1, math.ceil(data.count() / rows_per_bucket))
+    cut = data.repartitionByRange(buckets, *keys, order_col).withColumn("_bucket", F.spark_partition_id())
+    bucketed = stored(cut, "running-buckets") if buckets > 1 else data.withColumn("_bucket", F.lit(0))
 
-    if "_bucket" not in bucketed.columns:
-        # Every group fits one bucket (at most ``rows_per_bucket`` rows): plain windows.
-        upto = Window.partitionBy(*keys).orderBy(row_order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = Window.partitionBy(*keys)
-        return bucketed.select(
-            *[c for c in bucketed.columns if c != "_one"],
-            *[F.sum(c).over(upto).alias(f"cum_{c}") for c in sum_cols],
-            *[F.sum(c).over(whole).alias(f"total_{c}") for c in sum_cols],
-        )
+    def order(name: str) -> F.Column:
+        return F.col(name).desc() if descending else F.col(name).asc()
 
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    before = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*keys).orderBy(order("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    per_bucket = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in sum_cols])
-    offsets = per_bucket.select(
+    sums = bucketed.groupBy(*keys, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in sum_cols])
+    offsets = sums.select(
         *[F.col(k).alias(f"_o_{k}") for k in keys],
         F.col("_bucket").alias("_o_bucket"),
         *[F.coalesce(F.sum(f"_b_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
         *[F.sum(f"_b_{c}").over(whole).alias(f"total_{c}") for c in sum_cols],
     )
-
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(row_order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     # Null-safe: a null group key is a group of its own.
     same = F.col("_bucket") == F.col("_o_bucket")
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_o_{k}"))
-    out = bucketed.join(F.broadcast(offsets), same)
-    return out.select(
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order(order_col)).rowsBetween(Window.unboundedPreceding, 0)
+    return bucketed.join(offsets, same).select(
         *[c for c in bucketed.columns if c not in ("_bucket", "_one")],
         *[(F.sum(c).over(inside) + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sum_cols],
         *[F.col(f"total_{c}") for c in sum_cols],

@@ -15,18 +15,16 @@ repeatable md5-keyed 70/30 split of ``tablewise.operators.split``.
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType
 
-from tablewise.operators.encoding import as_array, encoding_pipeline, fitted_labels, index_table
+from tablewise.operators.encoding import FeatureEncoder, fit_encoder
+from tablewise.operators.holdout import HoldoutModel, feature_role, fit_holdout, model_input
 from tablewise.operators.logistic import (
-    cached_fit_input,
     coefficient_rows,
     fit_logistic,
     logistic_probability,
@@ -39,20 +37,19 @@ from tablewise.operators.roc import (
     binned_auc_from_counts,
     exact_auc,
     exact_roc,
+    roc_from_counts,
     score_class_counts,
 )
+from tablewise.operators.running import running_totals
 from tablewise.operators.split import keyed_split
 from tablewise.tables import read_table
-
-log = logging.getLogger(__name__)
+from tablewise.workspace import stored
 
 KEY = "txn_id"
 LABEL = "isFraud"
 CATEGORY = "type"
 AMOUNTS = ["amount", "oldbalanceOrg", "newbalanceOrig"]
 MODEL_COLUMNS = [KEY, CATEGORY, *AMOUNTS, LABEL]
-# Rows of the per-type profile that are reported (the largest groups).
-PROFILE_ROWS = 20
 
 
 def distinct_transfers(spark: SparkSession, tables_dir: str, cols: list[str] | None = None) -> DataFrame:
@@ -74,14 +71,6 @@ def split_transfers(spark: SparkSession, tables_dir: str, cols: list[str] | None
     return keyed_split(distinct_transfers(spark, tables_dir, cols or MODEL_COLUMNS), KEY)
 
 
-def _complete(df: DataFrame) -> DataFrame:
-    return df.where(" AND ".join(f"`{c}` IS NOT NULL" for c in AMOUNTS))
-
-
-def _labelled(df: DataFrame) -> DataFrame:
-    return df.withColumn("label", F.col(LABEL).cast("double"))
-
-
 # --------------------------------------------------------------------------- split
 
 
@@ -109,137 +98,110 @@ def fraud_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- encoders
 
 
-def fit_encoders(train: DataFrame, include_category: bool = True) -> PipelineModel:
-    """Fit the type index (and one-hot width) on training rows only."""
-    return encoding_pipeline(CATEGORY, AMOUNTS, "features", include_categorical=include_category).fit(train)
-
-
-def _encoded_test(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame, DataFrame]:
+def _encoded_test(spark: SparkSession, tables_dir: str) -> tuple[FeatureEncoder, DataFrame]:
     data = split_transfers(spark, tables_dir)
-    train = data.where(F.col("part") == "train")
-    test = data.where(F.col("part") == "test")
-    return fit_encoders(train), train, test
+    return fit_encoder(data.where("part = 'train'"), [CATEGORY], AMOUNTS), data.where("part = 'test'")
 
 
 def type_index_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(type, type_index, training_rows)``: the index each training type text receives."""
-    encoders, train, _ = _encoded_test(spark, tables_dir)
-    t = index_table(spark, train, CATEGORY, fitted_labels(encoders))
-    return t.select(CATEGORY, F.col(f"{CATEGORY}_index").alias("type_index"), "training_rows")
+    encoder, _ = _encoded_test(spark, tables_dir)
+    rows = [(t, float(i), n) for i, (t, n) in enumerate(encoder.categories[CATEGORY])]
+    return spark.createDataFrame(rows, "type string, type_index double, training_rows bigint")
 
 
 def type_string_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(txn_id, type, type_index)`` for test rows whose type was seen in training."""
-    encoders, _, test = _encoded_test(spark, tables_dir)
-    indexer = encoders.stages[0]
-    return indexer.transform(test).select(KEY, CATEGORY, F.col(f"{CATEGORY}_index").alias("type_index"))
+    encoder, test = _encoded_test(spark, tables_dir)
+    return test.select(KEY, CATEGORY, encoder.index(CATEGORY).alias("type_index")).where("type_index is not null")
 
 
 def type_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(txn_id, type_code)``: k-1 slots, the least frequent training type all zeros."""
-    encoders, _, test = _encoded_test(spark, tables_dir)
-    indexed = encoders.stages[0].transform(test)
-    coded = encoders.stages[1].transform(indexed)
-    return coded.select(KEY, as_array(f"{CATEGORY}_code").alias("type_code"))
+    encoder, test = _encoded_test(spark, tables_dir)
+    return test.where(encoder.index(CATEGORY).isNotNull()).select(KEY, encoder.code(CATEGORY).alias("type_code"))
 
 
 def fraud_feature_assembly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(txn_id, features, label)``: amounts then the type code, for usable test rows."""
-    encoders, _, test = _encoded_test(spark, tables_dir)
-    out = encoders.transform(_complete(test))
-    return out.select(KEY, as_array("features").alias("features"), F.col(LABEL).cast("double").alias("label"))
+    encoder, test = _encoded_test(spark, tables_dir)
+    return test.where(encoder.usable()).select(
+        KEY, encoder.features().alias("features"), F.col(LABEL).cast("double").alias("label")
+    )
 
 
 # --------------------------------------------------------------------------- holdout model
 
 
-@dataclass
-class FraudModel:
-    """A fitted fraud model with the encoders it depends on."""
+def fit_holdout_model(spark: SparkSession, tables_dir: str) -> tuple[HoldoutModel, DataFrame]:
+    """Fit the fraud model on training transfers; return it with the test rows.
 
-    encoders: PipelineModel
-    model: LogisticRegressionModel
-    terms: list[str]
-    fitted_rows: int
-
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction`` to rows with a known type and amounts."""
-        features = self.encoders.transform(_complete(df))
-        out = self.model.transform(features)
-        return out.withColumn("probability", probability_of_positive("probability")).withColumn(
-            "prediction", F.col("prediction").cast("int")
-        )
+    The distinct transfers are stored once for the fit and the scoring.
+    """
+    data = stored(distinct_transfers(spark, tables_dir, MODEL_COLUMNS), "model-transfers")
+    return fit_holdout(data, LABEL, KEY)
 
-    def score_all(self, df: DataFrame) -> DataFrame:
-        """``(txn_id, probability, prediction, isFraud)`` for every row of ``df``.
-
-        Rows the model cannot score (a null or unseen type, or a missing amount) keep
-        null probability and prediction. The category list is model-sized, so the
-        split into scorable and other rows is a plain filter, not a join.
-        """
-        categories = fitted_labels(self.encoders)
-        usable = F.col(CATEGORY).isin(categories)
-        for c in AMOUNTS:
-            usable = usable & F.col(c).isNotNull()
-        usable = F.coalesce(usable, F.lit(False))
-        scored = self.score(df.where(usable)).select(KEY, "probability", "prediction", LABEL)
-        rest = df.where(~usable).select(
-            KEY, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("int").alias("prediction"), LABEL
-        )
-        return scored.unionByName(rest)
 
-    def coefficients(self) -> list[tuple[str, float]]:
-        return coefficient_rows(self.model, self.terms)
+def holdout_score_counts(spark: SparkSession, tables_dir: str) -> tuple[HoldoutModel, DataFrame]:
+    """The model and ``(score, pos, neg)`` of its held-out probabilities."""
+    model, test = fit_holdout_model(spark, tables_dir)
+    return model, score_class_counts(model.score(test), "probability", LABEL)
 
 
-def fit_holdout_model(spark: SparkSession, tables_dir: str, data: DataFrame | None = None) -> tuple[FraudModel, DataFrame]:
-    """Fit encoders and the model on training rows; return it with the test rows.
+def fraud_alert_threshold(
+    spark: SparkSession, tables_dir: str, shares: tuple[str, ...] = ("0.001", "0.005", "0.01", "0.05")
+) -> DataFrame:
+    """Per share of transfers that may be flagged: the threshold, and the fraud caught at it.
 
-    ``data`` is the split table when the caller already holds it (for example cached);
-    otherwise the split is cached while fitting and released before returning, so
-    the returned test rows are recomputed from the tables when they are used.
+    ``(share, threshold, flagged, frauds, precision, recall)`` on held-out transfers. The
+    threshold is the lowest probability at which the flagged rows stay within the share.
     """
-    own = data is None
-    if own:
-        data = split_transfers(spark, tables_dir).persist()
-    try:
-        train = data.where(F.col("part") == "train")
-        encoders = fit_encoders(train)
-        fit_input, fitted = cached_fit_input(
-            _labelled(encoders.transform(_complete(train))).select("features", "label")
-        )
-        try:
-            model = fit_logistic(fit_input)
-        finally:
-            fit_input.unpersist()
-    finally:
-        if own:
-            data.unpersist()
-    test = data.where(F.col("part") == "test")
-    labels = fitted_labels(encoders)
-    terms = AMOUNTS + [f"type={t}" for t in labels[:-1]]
-    return FraudModel(encoders, model, terms, fitted), test
+    _, counts = holdout_score_counts(spark, tables_dir)
+    run = running_totals(counts.withColumn("n", F.col("pos") + F.col("neg")), "score", ["n", "pos"], descending=True)
+    allowed = F.explode(F.array(*(F.lit(s).cast("decimal(10,6)") for s in shares))).alias("share")
+    fits = F.col("cum_n") <= F.col("share") * F.col("total_n")
+    at = F.max(F.when(fits, F.struct("cum_n", "score", "cum_pos"))).alias("at")
+    found = run.select("*", allowed).groupBy("share").agg(at, F.max("total_pos").alias("all_frauds"))
+    flagged, frauds = (F.coalesce(F.col(f"at.{c}"), F.lit(0)).cast("bigint") for c in ("cum_n", "cum_pos"))
+    return found.select(
+        F.col("share").cast("double"),
+        F.col("at.score").alias("threshold"),
+        flagged.alias("flagged"),
+        frauds.alias("frauds"),
+        F.when(flagged > 0, frauds / flagged).alias("precision"),
+        F.when(F.col("all_frauds") > 0, frauds / F.col("all_frauds")).alias("recall"),
+    )
 
 
-def fraud_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row ``(n_train, n_test, auc)``: rows fitted, rows scored, exact holdout AUC.
+def fraud_score_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out transfers in ten probability ranges: mean probability against actual fraud rate.
 
-    The split is cached for the encoder fit, the model fit and the scoring, and the
-    held-out rows are reduced once to class counts per distinct score.
+    ``(range_no, rows, frauds, mean_probability, fraud_rate)``; empty ranges have 0 rows.
     """
-    data = split_transfers(spark, tables_dir).persist()
-    counts = None
-    try:
-        fm, test = fit_holdout_model(spark, tables_dir, data)
-        counts = score_class_counts(fm.score(test), "probability", LABEL).persist()
-        row = auc_from_counts(counts).collect()[0]
-    finally:
-        data.unpersist()
-        if counts is not None:
-            counts.unpersist()
-    return spark.createDataFrame(
-        [(fm.fitted_rows, row["positives"] + row["negatives"], row["auc"])],
-        "n_train bigint, n_test bigint, auc double",
+    model, test = fit_holdout_model(spark, tables_dir)
+    range_no = F.least(F.lit(9), F.floor(F.col("probability") * 10)).cast("int")
+    found = model.score(test).groupBy(range_no.alias("range_no")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col(LABEL) == 1).alias("frauds"),
+        F.avg("probability").alias("mean_probability"),
+    )
+    ranges = spark.range(10).select(F.col("id").cast("int").alias("range_no"))
+    return ranges.join(found, "range_no", "left").select(
+        "range_no",
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("frauds", F.lit(0)).alias("frauds"),
+        "mean_probability",
+        (F.col("frauds") / F.col("rows")).alias("fraud_rate"),
+    )
+
+
+def fraud_model_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row ``(n_train, n_test, auc)``: rows fitted, rows scored, exact holdout AUC."""
+    model, counts = holdout_score_counts(spark, tables_dir)
+    return auc_from_counts(counts).select(
+        F.lit(model.fitted_rows).cast("bigint").alias("n_train"),
+        (F.col("positives") + F.col("negatives")).alias("n_test"),
+        "auc",
     )
 
 
@@ -254,8 +216,7 @@ def fraud_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_holdout_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC ``(threshold, fpr, tpr)`` of held-out probabilities."""
-    fm, test = fit_holdout_model(spark, tables_dir)
-    return exact_roc(fm.score(test), "probability", LABEL)
+    return roc_from_counts(holdout_score_counts(spark, tables_dir)[1])
 
 
 def fraud_scores_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,110 +257,67 @@ class InSampleRun:
     """Everything the in-sample job reports."""
 
     train_rows: int
-    test_rows: int
-    distinct_types: int | None
-    largest_types: list[tuple[str | None, int]] | None
     fit_rows: int
-    intercept: float
-    coefficients: list[float]
     model: LogisticRegressionModel
     fitted: DataFrame
 
+    def terms(self) -> list[tuple[str, float]]:
+        return coefficient_rows(self.model, AMOUNTS)
 
-def run_in_sample(spark: SparkSession, tables_dir: str, profile: bool = True) -> InSampleRun:
-    """The original job: encoders on training rows, numeric model fitted on test rows.
+    def score_counts(self) -> DataFrame:
+        """``(score, pos, neg)`` of the model's probabilities on the rows it was fitted on."""
+        p = probability_of_positive("probability").alias("probability")
+        return score_class_counts(self.model.transform(self.fitted).select(p, "label"), "probability", "label")
 
-    With ``profile`` the training part is described first: rows and distinct types
-    from one aggregate, and the rows of the largest types.
-    """
-    data = split_transfers(spark, tables_dir).persist()
-    try:
-        train = data.where(F.col("part") == "train")
-        test = data.where(F.col("part") == "test")
-        if profile:
-            sizes = data.groupBy("part").agg(
-                F.count(F.lit(1)).alias("n"), F.count_distinct(CATEGORY).alias("types")
-            ).collect()
-            by_part = {r["part"]: r for r in sizes}
-            train_rows = int(by_part["train"]["n"]) if "train" in by_part else 0
-            test_rows = int(by_part["test"]["n"]) if "test" in by_part else 0
-            distinct_types = int(by_part["train"]["types"]) if "train" in by_part else 0
-            per_type = [
-                (r[CATEGORY], int(r["n"]))
-                for r in train.groupBy(CATEGORY).agg(F.count(F.lit(1)).alias("n"))
-                .orderBy(F.col("n").desc(), F.col(CATEGORY).asc_nulls_first())
-                .limit(PROFILE_ROWS)
-                .collect()
-            ]
-            log.info("training rows %d, test rows %d, distinct types %d", train_rows, test_rows, distinct_types)
-            for t, n in per_type:
-                log.info("  type %r: %d", t, n)
-        else:
-            counts = dict(data.groupBy("part").count().collect())
-            train_rows, test_rows = int(counts.get("train", 0)), int(counts.get("test", 0))
-            distinct_types, per_type = None, None
-        encoders = fit_encoders(train, include_category=False)
-        fitted, fit_rows = cached_fit_input(
-            _labelled(encoders.transform(_complete(test))).select(KEY, *AMOUNTS, "features", "label", LABEL)
-        )
-        model = fit_logistic(fitted)
-    finally:
-        data.unpersist()
-    return InSampleRun(
-        train_rows, test_rows, distinct_types, per_type, fit_rows,
-        float(model.intercept), model.coefficients.toArray().tolist(), model, fitted,
-    )
 
+def run_in_sample(spark: SparkSession, tables_dir: str, profile_path: str | None = None) -> InSampleRun:
+    """The original job: encoders on training rows, numeric model fitted on test rows.
 
-def _in_sample_result(spark: SparkSession, run: InSampleRun) -> DataFrame:
-    scored = run.model.transform(run.fitted).select(
-        probability_of_positive("probability").alias("probability"), F.col("label")
-    )
-    counts = score_class_counts(scored, "probability", "label").persist()
+    The rows per part and type, from which the job reports its counts, are stored as a
+    table at ``profile_path`` (a new shared folder by default).
+    """
+    data = stored(split_transfers(spark, tables_dir), "model-transfers")
+    profile = stored(data.groupBy("part", CATEGORY).agg(F.count(F.lit(1)).alias("rows")), "type-profile", profile_path)
+    train_rows = profile.where("part = 'train'").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    encoder = fit_encoder(data.where("part = 'train'"), [CATEGORY], AMOUNTS)
+    fitted = model_input(data.where("part = 'test'"), encoder, LABEL, codes=False)
+    cached = fitted.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        auc = auc_from_counts(counts).collect()[0]["auc"]
+        return InSampleRun(train_rows, cached.count(), fit_logistic(cached), fitted)
     finally:
-        counts.unpersist()
-        run.fitted.unpersist()
-    row = (run.train_rows, run.fit_rows, run.intercept, *run.coefficients, auc)
-    return spark.createDataFrame(
-        [row],
-        "n_train bigint, n_fit bigint, intercept double, coef_amount double, "
-        "coef_oldbalanceOrg double, coef_newbalanceOrig double, auc double",
-    )
+        cached.unpersist()
 
 
-def fraud_model_in_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fraud_model_in_sample(spark: SparkSession, tables_dir: str, profile_path: str | None = None) -> DataFrame:
     """One row: training rows, fitted rows, intercept, three coefficients, in-sample AUC."""
-    return _in_sample_result(spark, run_in_sample(spark, tables_dir, profile=True))
+    run = run_in_sample(spark, tables_dir, profile_path)
+    (_, intercept), *coefficients = run.terms()
+    names = ["coef_amount", "coef_oldbalanceOrg", "coef_newbalanceOrig"]
+    return auc_from_counts(run.score_counts()).select(
+        F.lit(run.train_rows).cast("bigint").alias("n_train"),
+        F.lit(run.fit_rows).cast("bigint").alias("n_fit"),
+        F.lit(intercept).alias("intercept"),
+        *(F.lit(c).alias(name) for name, (_, c) in zip(names, coefficients)),
+        "auc",
+    )
 
 
 def fraud_model_lite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same result as :func:`fraud_model_in_sample` without the profiling pass."""
-    return _in_sample_result(spark, run_in_sample(spark, tables_dir, profile=False))
+    """The lighter entry point of the same job, with the same result."""
+    return fraud_model_in_sample(spark, tables_dir)
 
 
 def fraud_in_sample_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(txn_id, probability, prediction, isFraud)`` for the rows the in-sample model fits."""
-    run = run_in_sample(spark, tables_dir, profile=False)
-    run.fitted.unpersist()
-    p = logistic_probability(run.intercept, dict(zip(AMOUNTS, run.coefficients)))
+    run = run_in_sample(spark, tables_dir)
+    (_, intercept), *coefficients = run.terms()
+    p = logistic_probability(intercept, dict(coefficients))
     return run.fitted.select(KEY, p.alias("probability"), predicted_class(p).alias("prediction"), F.col(LABEL))
 
 
 def fraud_summary_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(points, auc)`` of the binned curve a training summary reports for the in-sample model."""
-    run = run_in_sample(spark, tables_dir, profile=False)
-    scored = run.model.transform(run.fitted).select(
-        probability_of_positive("probability").alias("probability"), "label"
-    )
-    counts = score_class_counts(scored, "probability", "label").persist()
-    try:
-        out = binned_auc_from_counts(counts).collect()[0]
-    finally:
-        counts.unpersist()
-        run.fitted.unpersist()
-    return spark.createDataFrame([(out["points"], out["auc"])], "points bigint, auc double")
+    return binned_auc_from_counts(run_in_sample(spark, tables_dir).score_counts())
 
 
 # --------------------------------------------------------------------------- other fits
@@ -407,17 +325,13 @@ def fraud_summary_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fraud_numeric_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(term, coefficient, rows)`` of the amounts-only model over all transactions."""
-    from pyspark.ml.feature import VectorAssembler
-
-    data = _complete(distinct_transfers(spark, tables_dir, [KEY, *AMOUNTS, LABEL]))
-    assembled = _labelled(VectorAssembler(inputCols=AMOUNTS, outputCol="features").transform(data))
-    fit_input, rows = cached_fit_input(assembled.select("features", "label"))
+    data = distinct_transfers(spark, tables_dir, [KEY, *AMOUNTS, LABEL])
+    rows = model_input(data, FeatureEncoder(AMOUNTS, {}), LABEL).select("features", "label").persist()
     try:
-        model = fit_logistic(fit_input)
+        model, n = fit_logistic(rows), rows.count()
     finally:
-        fit_input.unpersist()
-    table = [(t, c, rows) for t, c in coefficient_rows(model, AMOUNTS)]
-    return spark.createDataFrame(table, "term string, coefficient double, rows bigint")
+        rows.unpersist()
+    return spark.createDataFrame([(t, c, n) for t, c in coefficient_rows(model, AMOUNTS)], "term string, coefficient double, rows bigint")
 
 
 def transfer_amount_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,21 +349,8 @@ def transfer_amount_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- feature roles
 
 
-def feature_role(name: str, dtype: DataType, label: str = LABEL, key: str = KEY) -> str:
-    """Modelling role of a column from its type: label, key, categorical, numeric, unused."""
-    if name == label:
-        return "label"
-    if name == key:
-        return "key"
-    if isinstance(dtype, StringType):
-        return "categorical"
-    if isinstance(dtype, NumericType):
-        return "numeric"
-    return "unused"
-
-
 def feature_role_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(position, column, role)`` for every transfers column; reads the schema only."""
     schema = read_table(spark, tables_dir, "transfers").schema
-    rows = [(i, f.name, feature_role(f.name, f.dataType)) for i, f in enumerate(schema.fields)]
+    rows = [(i, f.name, feature_role(f.name, f.dataType, LABEL, KEY)) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, column string, role string")

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from helpers import duck
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import functions as F
 
-from tablewise.operators.encoding import encoding_pipeline, fitted_labels
+from tablewise.operators.encoding import fit_encoder
+from tablewise.operators.holdout import fit_holdout
 from tablewise.operators.logistic import fit_logistic
 from tablewise.plans import fraud
+from tablewise.workspace import new_work_dir
 
 SPLIT = "('0x' || substr(md5('7:' || CAST(txn_id AS VARCHAR)), 1, 8))::BIGINT % 100"
 
@@ -50,15 +51,77 @@ def test_fixture_coefficients(spark):
 
 def test_fixture_category_index_and_one_hot(spark):
     fit = spark.createDataFrame([("b", 1.0), ("b", 1.0), ("c", 1.0), ("a", 1.0), (None, 1.0)], "type string, amount double")
-    model = encoding_pipeline("type", ["amount"]).fit(fit)
-    assert fitted_labels(model) == ["b", "a", "c"]
-    applied = spark.createDataFrame([("a", 1.0), ("z", 1.0), (None, 1.0)], "type string, amount double")
-    out = model.stages[0].transform(applied).collect()
-    assert [(r["type"], r["type_index"]) for r in out] == [("a", 1.0)]
-    codes = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 1.0)], "type string, amount double")
-    coded = model.transform(codes).select("type", F.col("type_code")).collect()
-    got = {r["type"]: r["type_code"].toArray().tolist() for r in coded}
-    assert got == {"b": [1.0, 0.0], "a": [0.0, 1.0], "c": [0.0, 0.0]}
+    encoder = fit_encoder(fit, ["type"], ["amount"])
+    assert encoder.categories == {"type": [("b", 2), ("a", 1), ("c", 1)]}
+    applied = spark.createDataFrame([("a",), ("b",), ("c",), ("z",), (None,)], "type string")
+    got = {r[0]: (r[1], r[2]) for r in applied.select("type", encoder.index("type"), encoder.code("type")).collect()}
+    assert {t: got[t] for t in "bac"} == {"b": (0.0, [1.0, 0.0]), "a": (1.0, [0.0, 1.0]), "c": (2.0, [0.0, 0.0])}
+    assert got["z"][0] is None and got[None][0] is None
+
+
+@pytest.mark.parametrize("types", [[], ["A"], [f"T{k:02d}" for k in range(30)]], ids=["none", "one", "thirty"])
+def test_any_number_of_types(spark, types):
+    rows = [(k, types[k % len(types)] if types else None, float(k % 7), 1.0, 2.0 + k % 3, int(k % 5 == 0)) for k in range(600)]
+    work = new_work_dir(spark, "types")
+    spark.createDataFrame(rows, "txn_id bigint, type string, amount double, oldbalanceOrg double, newbalanceOrig double, isFraud int").write.parquet(f"{work}/transfers.parquet")
+    assert fraud.type_index_labels(spark, work).count() == len(types)
+    test_rows = fraud.split_transfers(spark, work).where("part = 'test'").count() if types else 0
+    assert fraud.type_string_index(spark, work).count() == test_rows
+    codes = [r["type_code"] for r in fraud.type_one_hot(spark, work).collect()]
+    assert len(codes) == test_rows and all(len(c) == len(types) - 1 for c in codes)
+    if types:
+        fraud.fraud_model_in_sample(spark, work, f"{work}/profile").collect()
+        assert spark.read.parquet(f"{work}/profile").where("part = 'train'").count() == len(types)
+        assert fraud.fraud_model_holdout(spark, work).collect()[0]["n_test"] == test_rows
+
+
+def test_holdout_fit_takes_any_table_with_several_text_columns(spark):
+    rows = [(f"k{k}", "xyz"[k % 3], "pq"[k % 2], float(k % 11), f"name {k}", int((k % 3 == 0) != (k % 13 == 0))) for k in range(900)]
+    df = spark.createDataFrame(rows, "id string, a string, b string, x double, name string, y int")
+    model, test = fit_holdout(df, "y", "id", leave_out=["name"])
+    assert len(model.encoder.terms()) == 1 + 2 + 1
+    scored = model.score(test).select("probability", "y").collect()
+    assert len(scored) == test.count() and brute_auc([r[0] for r in scored], [r[1] for r in scored]) > 0.85
+
+
+def test_fit_that_does_not_settle_raises(spark):
+    rows = [(float(k), float(k % 3 == 0)) for k in range(50)]
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(spark.createDataFrame(rows, "x double, label double"))
+    with pytest.raises(RuntimeError, match="settle"):
+        fit_logistic(df, max_iter=1)
+
+
+def test_holdout_model_reaches_the_highest_likelihood(spark, sf01):
+    model, _ = fraud.fit_holdout_model(spark, sf01)
+    train = model.score(fraud.split_transfers(spark, sf01).where("part = 'train'"))
+    rows = train.select("type", *fraud.AMOUNTS, "probability", "isFraud").collect()
+    types = {t: {r["isFraud"] for r in rows if r["type"] == t} for t in {r["type"] for r in rows}}
+    mixed = sorted(t for t, classes in types.items() if len(classes) == 2)
+    # Types with one class add nothing to the highest likelihood; fit the others on their own.
+    used = [r for r in rows if r["type"] in mixed]
+    x = np.array([[*(r[a] for a in fraud.AMOUNTS), *(float(r["type"] == t) for t in mixed[1:])] for r in used])
+    y = np.array([r["isFraud"] for r in used], dtype=float)
+    b, w = newton_logistic(x, y)
+    z = b + x @ w
+    best = (y * z - np.logaddexp(0, z)).sum() / len(rows)
+    p = np.array([r["probability"] for r in rows])
+    labels = np.array([r["isFraud"] for r in rows])
+    assert abs(np.log(np.where(labels == 1, p, 1 - p)).mean() - best) < 1e-6
+
+
+def test_alert_thresholds_and_calibration_agree_with_the_scores(spark, sf01):
+    scores = [r for r in fraud.fraud_holdout_scores(spark, sf01).collect() if r["probability"] is not None]
+    frauds = sum(r["isFraud"] for r in scores)
+    for r in fraud.fraud_alert_threshold(spark, sf01).collect():
+        fitting = [t for t in {s["probability"] for s in scores} if sum(s["probability"] >= t for s in scores) <= r["share"] * len(scores)]
+        flagged = [s for s in scores if fitting and s["probability"] >= min(fitting)]
+        caught = sum(s["isFraud"] for s in flagged)
+        assert (r["flagged"], r["frauds"], r["recall"]) == (len(flagged), caught, caught / frauds)
+    rows = sorted(fraud.fraud_score_calibration(spark, sf01).collect())
+    assert [r["range_no"] for r in rows] == list(range(10)) and sum(r["rows"] for r in rows) == len(scores)
+    for r in rows:
+        mine = [s for s in scores if min(9, int(s["probability"] * 10)) == r["range_no"]]
+        assert (r["rows"], r["frauds"]) == (len(mine), sum(s["isFraud"] for s in mine))
 
 
 def _fitted_rows(tables):
@@ -164,7 +227,7 @@ def test_holdout_roc_is_exact_curve(spark, request, which):
 def test_binned_summary_is_close_to_exact(spark, sf01):
     binned = fraud.fraud_summary_auc_binned(spark, sf01).collect()[0]
     exact = fraud.fraud_model_in_sample(spark, sf01).collect()[0]["auc"]
-    assert binned["points"] <= 1002 and abs(binned["auc"] - exact) < 0.02
+    assert binned["points"] <= 2002 and abs(binned["auc"] - exact) < 0.02
 
 
 def test_feature_roles(spark, sf01):

@@ -99,7 +99,8 @@ def test_binned_auc_bounds_points_and_stays_close(spark):
     rows = [(rnd.random(), 1 if rnd.random() < 0.3 else 0) for _ in range(5000)]
     df = spark.createDataFrame(rows, "s double, y int")
     r = binned_auc(df, "s", "y", bins=1000).collect()[0]
-    assert r["points"] <= 1002
+    assert r["points"] == 1002
+    assert binned_auc(df.where("y = 1"), "s", "y").collect()[0]["auc"] is None
     exact = exact_auc(df, "s", "y").collect()[0]["auc"]
     assert abs(r["auc"] - exact) < 0.02
 

@@ -58,4 +58,5 @@ def test_bucketed_running_totals_plan_has_no_nested_loop_join(spark):
 
     df = spark.range(5000).selectExpr("cast(id as double) v", "1 as one")
     p = plan(running_totals(df, "v", ["one"], rows_per_bucket=1000))
-    assert "BroadcastHashJoin" in p and "BroadcastNestedLoopJoin" not in p
+    assert "HashJoin" in p or "SortMergeJoin" in p
+    assert "BroadcastNestedLoopJoin" not in p and "CartesianProduct" not in p
