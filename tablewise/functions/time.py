@@ -1,9 +1,4 @@
-"""Conversions between wall-clock ``timestamp_ntz`` values and instants.
-
-Structured Streaming watermarks need an instant (``timestamp``). The tables store
-UTC wall time without a zone, so the conversion goes through epoch microseconds and
-never depends on the session time zone.
-"""
+"""Wall-clock hours of ``timestamp_ntz`` values."""
 
 from __future__ import annotations
 
@@ -13,18 +8,6 @@ from pyspark.sql import functions as F
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def ntz_to_instant(c: Column | str) -> Column:
-    """The instant whose UTC wall time equals the ``timestamp_ntz`` value."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), col))
-
-
-def instant_to_ntz(c: Column | str) -> Column:
-    """Inverse of :func:`ntz_to_instant`."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.expr(_EPOCH_NTZ))
-
-
 _HOUR_MICROS = 3_600_000_000
 
 

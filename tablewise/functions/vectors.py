@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,9 +22,3 @@ def dense_values(dense: Column | str, sparse: Column | str) -> Column:
     """The vector of a row given in exactly one of two forms; the dense one wins."""
     d = F.col(dense) if isinstance(dense, str) else dense
     return F.coalesce(d.cast("array<double>"), sparse_to_dense(sparse))
-
-
-def to_ml_vector(values: Column | str) -> Column:
-    """An ``array<double>`` as an MLlib dense vector, for ML stages; null stays null."""
-    v = F.col(values) if isinstance(values, str) else values
-    return F.when(v.isNotNull(), array_to_vector(v))

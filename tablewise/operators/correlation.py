@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tablewise.operators.running import running_totals
 
-# A value is "hot" when it holds more than this share of its column's rows; such
-# values are joined by broadcast, so at most 1 / HOT_SHARE of them per column.
-HOT_SHARE = 1.0 / 1000.0
+# A value on more rows than one task should take is "hot" and joined by broadcast. There
+# is at most one such value per HOT_ROWS rows of a column.
+HOT_ROWS = 1_000_000
 
 
 def pearson_matrix(df: DataFrame, cols: Sequence[str], names: Sequence[Any] | None = None) -> DataFrame:
@@ -60,18 +60,16 @@ def join_with_hot_split(
     lookup: DataFrame,
     keys: Sequence[str],
     weight_col: str,
-    group_total_col: str,
-    hot_share: float = HOT_SHARE,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """Inner-join ``big`` to a one-row-per-key ``lookup`` that survives skewed keys.
 
-    ``lookup.weight_col`` is the number of ``big`` rows per key and ``group_total_col``
-    the row total of the key's group. Keys above ``hot_share`` of their group are few
-    by construction and are broadcast; the rest are shuffle-joined after the hot rows
-    are removed map-side, so no reducer receives more than ``hot_share`` of a group.
+    ``lookup.weight_col`` is the number of ``big`` rows per key. Keys on more than
+    ``hot_rows`` rows are few and are broadcast; the rest are shuffle-joined after the hot
+    rows are removed map-side, so no key brings more than ``hot_rows`` rows to a task.
     """
     keys = list(keys)
-    is_hot = F.col(weight_col) > F.col(group_total_col) * F.lit(hot_share)
+    is_hot = F.col(weight_col) > hot_rows
     values = [c for c in lookup.columns if c not in keys]
     hot = lookup.where(is_hot).select(*keys, *values)
     cold = lookup.where(~is_hot).select(*keys, *values)
@@ -109,7 +107,7 @@ def average_ranks(df: DataFrame, key: str, cols: Sequence[str], lookup: DataFram
     ``lookup`` is a precomputed (for example cached) :func:`rank_lookup` of ``df``.
     """
     ranks = rank_lookup(df, cols) if lookup is None else lookup
-    joined = join_with_hot_split(_long_form(df, key, cols), ranks, ["pos", "value"], "n", "total_n")
+    joined = join_with_hot_split(_long_form(df, key, cols), ranks, ["pos", "value"], "n")
     return joined.select(key, "pos", "rank").groupBy(key).agg(
         *[F.max(F.when(F.col("pos") == i, F.col("rank"))).alias(c) for i, c in enumerate(cols)]
     )

@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 from tablewise.functions.text import tokens
 
 
-def group_count(df: DataFrame, cols: Sequence[str], name: str = "rows") -> DataFrame:
-    """Rows per group; null is a group of its own."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
-
-
 def word_count(df: DataFrame, line_col: str) -> DataFrame:
     """``(word, count)``: occurrences of every whitespace-separated token.
 

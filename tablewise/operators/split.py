@@ -31,27 +31,3 @@ def keyed_split(
     return df.withColumn("bucket", split_bucket(key, seed, buckets)).withColumn(
         "part", F.when(F.col("bucket") < train_buckets, "train").otherwise("test")
     )
-
-
-def train_test(df: DataFrame, key: str, train_buckets: int = 70, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    """The two parts of :func:`keyed_split`, without the helper columns."""
-    b = split_bucket(key, seed)
-    return df.where(b < train_buckets), df.where(b >= train_buckets)
-
-
-def train_test_split(
-    df: DataFrame,
-    weights: tuple[float, float] = (0.7, 0.3),
-    seed: int = 7,
-    key: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Seeded split into disjoint parts covering ``df``.
-
-    With ``key`` the split is the md5-keyed one (repeatable whatever the partitioning);
-    without it, ``randomSplit``, whose part sizes depend on how ``df`` is partitioned.
-    """
-    if key is None:
-        first, second = df.randomSplit(list(weights), seed)
-        return first, second
-    share = weights[0] / (weights[0] + weights[1])
-    return train_test(df, key, train_buckets=round(100 * share), seed=seed)

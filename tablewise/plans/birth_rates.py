@@ -7,16 +7,13 @@ is generated in place from one scan rather than by sixty self-unions.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.functions.columns import midpoint
 from tablewise.operators.combine import replicate_rows
 from tablewise.tables import read_table
-
-log = logging.getLogger(__name__)
+from tablewise.workspace import stored
 
 COPIES = 61
 BOUNDS = {"lower_confidence_limit": "lcl", "upper_confidence_limit": "ucl"}
@@ -47,11 +44,13 @@ def replicated_count(df: DataFrame, copies: int = COPIES) -> DataFrame:
     )
 
 
-def birth_rate_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The enriched 61-fold table; its final row count is logged."""
+def birth_rate_enrich(spark: SparkSession, tables_dir: str, count_path: str | None = None) -> DataFrame:
+    """The enriched 61-fold table.
+
+    Its final row count is stored as a table at ``count_path`` (a new shared folder by default).
+    """
     src = read_table(spark, tables_dir, "birth_rates")
-    records = replicated_count(src).collect()[0]["records"]
-    log.info("enriched birth-rate table: %d rows", records)
+    stored(replicated_count(src), "birth-rate-count", count_path)
     return enrich_intervals(src)
 
 
@@ -63,3 +62,29 @@ def birth_rate_replicate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def birth_rate_replicated_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the enlarged table, the final action of the job."""
     return replicated_count(read_table(spark, tables_dir, "birth_rates"))
+
+
+def birth_rate_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per county: years covered, change and yearly slope of the rate, and whether it clearly fell.
+
+    ``clear_fall`` is true if both confidence limits of the last year lie below both of the
+    first year, and null if one of the four is missing.
+    """
+    df = read_table(spark, tables_dir, "birth_rates")
+    year = F.struct("state", "county", "birth_rate", *BOUNDS)
+    found = df.groupBy("combined_fips").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.min("rate_year").alias("first_year"),
+        F.max("rate_year").alias("last_year"),
+        F.min_by(year, "rate_year").alias("first"),
+        F.max_by(year, "rate_year").alias("last"),
+        F.regr_slope("birth_rate", "rate_year").alias("slope"),
+    )
+    first, last = ([F.col(f"{end}.{b}") for b in BOUNDS] for end in ("first", "last"))
+    known = first[0].isNotNull() & first[1].isNotNull() & last[0].isNotNull() & last[1].isNotNull()
+    return found.select(
+        "combined_fips", "last.state", "last.county", "years", "first_year", "last_year",
+        (F.col("last.birth_rate") - F.col("first.birth_rate")).alias("change"),
+        "slope",
+        F.when(known, F.greatest(*last) < F.least(*first)).alias("clear_fall"),
+    )

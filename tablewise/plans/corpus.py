@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.functions.text import tokens
 from tablewise.operators.profile import filter_contains, top_k, word_count
 from tablewise.tables import read_table
 
@@ -25,3 +26,18 @@ def lines_containing(spark: SparkSession, tables_dir: str, needle: str = "awesom
     """``(line_id, line)`` of lines containing ``needle`` (case-sensitive)."""
     lines = read_table(spark, tables_dir, "corpus_lines").select("line_id", "line")
     return filter_contains(lines, "line", needle)
+
+
+def word_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which file holds which word: ``(word, file_name, occurrences, first_line, weight)``.
+
+    ``weight`` is the occurrences times the logarithm of all files over files with the word.
+    """
+    lines = read_table(spark, tables_dir, "corpus_lines")
+    files = lines.select(F.count_distinct("file_name")).first()[0]
+    held = lines.select("file_name", "line_no", F.explode(tokens("line")).alias("word")).groupBy("word", "file_name").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line")
+    )
+    spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    weight = F.col("occurrences") * F.log(F.lit(float(files)) / F.col("files"))
+    return held.join(spread, "word").select("word", "file_name", "occurrences", "first_line", weight.alias("weight"))

@@ -22,7 +22,7 @@ FRAUD_INPUT = ["type", "amount", "oldbalanceOrg", "newbalanceOrig", "isFraud"]
 def land_and_read_back(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
     """Write ``df`` as a headed CSV folder at ``path`` and read it back under its schema."""
     write_delimited(df, path)
-    return read_csv_pinned(df.sparkSession, path, schema or df.schema)
+    return read_csv_pinned(df.sparkSession, path, schema or df.schema, line_breaks=True)
 
 
 def transfers_csv_landing(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +54,25 @@ def spearman_of_positions(spark: SparkSession, tables_dir: str, dimension: int =
     """Spearman version of :func:`pearson_of_positions`."""
     cols = [f"p{i}" for i in range(dimension)]
     return spearman_matrix(_kept_wide(spark, tables_dir, dimension), "vec_id", cols, list(range(dimension)))
+
+
+def vector_principal_components(spark: SparkSession, tables_dir: str, dimension: int = DIMENSION) -> DataFrame:
+    """Directions in which the vectors vary most: ``(component, position, loading, share)``.
+
+    One aggregation gives the covariances; only that small matrix reaches the driver. The
+    largest loading of a component is positive; ``share`` is its part of the variance.
+    """
+    cols = [f"p{i}" for i in range(dimension)]
+    pairs = [F.covar_pop(a, b) for a in cols for b in cols]
+    row = _kept_wide(spark, tables_dir, dimension).dropna(subset=cols).agg(*pairs).first()
+    schema = "component int, position int, loading double, share double"
+    if row[0] is None:
+        return spark.createDataFrame([], schema)
+    variances, directions = np.linalg.eigh(np.array(row, dtype=float).reshape(dimension, dimension))
+    variances = np.maximum(variances, 0)
+    rows = []
+    for rank, k in enumerate(np.argsort(-variances, kind="stable"), 1):
+        direction = directions[:, k] * np.sign(directions[np.abs(directions[:, k]).argmax(), k])
+        share = float(variances[k] / variances.sum()) if variances.sum() else None
+        rows += [(rank, i, float(x), share) for i, x in enumerate(direction)]
+    return spark.createDataFrame(rows, schema)

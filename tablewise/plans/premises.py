@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -23,10 +23,12 @@ from pyspark.sql.types import (
 
 from tablewise.functions.columns import array_item, composite_key, split_item
 from tablewise.operators.combine import round_robin, union_to_schema
+from tablewise.operators.holdout import fit_holdout
 from tablewise.operators.profile import partition_profile
+from tablewise.operators.roc import exact_auc
 from tablewise.sources.csv import schema_to_json, store_schema
 from tablewise.tables import read_table
-from tablewise.workspace import new_work_dir
+from tablewise.workspace import new_work_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -187,3 +189,41 @@ def premises_nested_geo_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return n.where(F.col("geometry").isNotNull() & (F.size(geo) == 2)).select(
         "recordid", lat.alias("lat"), lon.alias("lon"), swapped.alias("swapped")
     )
+
+
+def premises_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest snapshot of each nested premise, in the harmonised layout.
+
+    Snapshots are compared while they are aggregated, so a premise with very many of them
+    is reduced inside each task.
+    """
+    nested = read_table(spark, tables_dir, "premises_nested").where(F.col("fields.id").isNotNull())
+    latest = F.max_by(F.struct("recordid", "fields"), F.struct("record_timestamp", "recordid")).alias("latest")
+    return flatten_nested_registry(nested.groupBy("fields.id").agg(latest).select("latest.*"))
+
+
+def premises_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed from one snapshot of a premise to the next, one row per text field.
+
+    ``(recordid, datasetId, changed_at, field, old_value, new_value)``.
+    """
+    nested = read_table(spark, tables_dir, "premises_nested").where(F.col("fields.id").isNotNull())
+    texts = [f.name for f in nested.schema["fields"].dataType if f.dataType == StringType() and f.name != "id"]
+    order = Window.partitionBy("fields.id").orderBy("record_timestamp", "recordid")
+    steps = nested.withColumns({"before": F.lag("fields").over(order), "place": F.row_number().over(order)}).where("place > 1")
+    pairs = F.array(
+        *(F.struct(F.lit(n).alias("field"), F.col(f"before.{n}").alias("old_value"), F.col(f"fields.{n}").alias("new_value")) for n in texts)
+    )
+    return steps.select(
+        "recordid", F.col("fields.id").alias("datasetId"), F.col("record_timestamp").alias("changed_at"), F.inline(pairs)
+    ).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def premises_closure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well type, city and location tell closed premises: ``(n_train, n_test, auc)`` held out."""
+    current = stored(premises_current(spark, tables_dir), "current-premises")
+    rows = current.select("datasetId", "type", "city", "geoX", "geoY", F.col("dateEnd").isNotNull().cast("int").alias("closed"))
+    model, test = fit_holdout(rows, "closed", "datasetId", penalty=0.001, scale=False)
+    return exact_auc(model.score(test), "probability", "closed").select(
+        F.lit(model.fitted_rows).cast("bigint").alias("n_train"), (F.col("positives") + F.col("negatives")).alias("n_test"), "auc"
+    )

@@ -13,10 +13,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablewise.workspace import new_work_dir
+
 log = logging.getLogger(__name__)
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# Files with line breaks inside texts cannot be split, so each holds about one task's rows.
+ROWS_PER_FILE = 1_000_000
+
 # Options shared by writers and readers so a round trip is exact.
 LOSSLESS_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
@@ -28,14 +33,16 @@ LOSSLESS_OPTIONS = {
 }
 
 
-def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",", schema_path: str | None = None) -> DataFrame:
     """Header names and types inferred from all values (one extra pass over the data).
 
-    The inferred schema is logged so later batches can be read under it with
-    :func:`read_csv_pinned` instead of paying for inference again.
+    The inferred schema is stored at ``schema_path`` (a new shared folder by default), so
+    later batches can be read under it with :func:`load_schema` and :func:`read_csv_pinned`
+    instead of paying for inference again.
     """
     df = spark.read.options(**LOSSLESS_OPTIONS).csv(path, sep=sep, header=True, inferSchema=True)
-    log.info("inferred schema for %s: %s", path, df.schema.simpleString())
+    stored = store_schema(spark, df.schema, schema_path or new_work_dir(spark, "inferred-schema"))
+    log.info("inferred schema of %s stored at %s", path, stored)
     return df
 
 
@@ -45,23 +52,27 @@ def read_csv_raw(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
 
 
 def read_csv_pinned(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
-                    sep: str = ",") -> DataFrame:
-    """Read under a stored schema with no inference pass; unparsable fields become null."""
+                    sep: str = ",", line_breaks: bool = False) -> DataFrame:
+    """Read under a stored schema with no inference pass; unparsable fields become null.
+
+    With ``line_breaks``, quoted texts may hold line breaks; each file is then read by one task.
+    """
     st = schema_from_json(schema) if isinstance(schema, str) and schema.lstrip().startswith("{") else schema
     return (
         spark.read.options(**LOSSLESS_OPTIONS)
         .schema(st)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", line_breaks)
         .csv(path, sep=sep, header=header, enforceSchema=True)
     )
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> str:
-    """Land ``df`` as delimited text files in a new folder (one file per partition).
+    """Land ``df`` as delimited text files of at most ``ROWS_PER_FILE`` rows in a new folder.
 
     Fields holding the separator or a quote are quoted; nulls become empty fields.
     """
-    df.write.mode("errorifexists").options(**LOSSLESS_OPTIONS).csv(path, sep=sep, header=header)
+    df.write.option("maxRecordsPerFile", ROWS_PER_FILE).options(**LOSSLESS_OPTIONS).csv(path, sep=sep, header=header)
     return path
 
 

@@ -1,36 +1,41 @@
-"""Write-once folders for micro-batch outputs."""
+"""Batch outputs that count once, however often a batch is repeated.
+
+Each try writes to a folder of its own, ``<root>/batch_id=<n>/attempt=<id>``. Only a try
+whose write committed (Spark's ``_SUCCESS`` marker) counts, and a batch that has one is not
+written again. What a failed try left behind is never read, and nothing is deleted.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def committed_attempts(spark: SparkSession, root: str, batch: str = "*") -> list[str]:
+    """Folders of the committed tries under ``root``, one per batch; none if nothing is there."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to ``folder`` committed (its ``_SUCCESS`` marker exists)."""
-    fs, p = _hadoop_path(spark, f"{folder.rstrip('/')}/_SUCCESS")
-    return bool(fs.exists(p))
+    marker = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id={batch}/attempt=*/_SUCCESS")
+    files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted(f.getPath().getParent().toString() for f in files.globStatus(marker) or [])
+    return list({folder.rsplit("/", 1)[0]: folder for folder in reversed(found)}.values())
 
 
-def write_parquet_once(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> bool:
-    """Write ``df`` to ``folder`` unless an earlier write there already committed.
-
-    A micro-batch replayed after a failure calls this again with the same folder: a
-    committed attempt is kept as it is, and an attempt that failed before committing
-    left only Spark's hidden ``_temporary`` files, so appending yields one copy.
-    Nothing is deleted. Returns whether data was written.
-    """
-    if is_complete(df.sparkSession, folder):
+def write_batch_once(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+    """Write the output of a batch unless an earlier try committed; returns whether it wrote."""
+    if committed_attempts(df.sparkSession, root, str(batch_id)):
         return False
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(folder)
+    df.write.partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
     return True
+
+
+def read_batches(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+    """All committed batches with their ``batch_id``; an empty table before the first one."""
+    folders = committed_attempts(spark, root)
+    fields = spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("bigint")).schema
+    if not folders:
+        return spark.createDataFrame([], fields)
+    return spark.read.schema(fields).option("basePath", root).parquet(*folders).select(*fields.names)

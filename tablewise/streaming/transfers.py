@@ -13,9 +13,9 @@ handled by :class:`TransferBatch` inside ``foreachBatch``:
 
 Nothing is dropped for being late: a transaction arriving days after its event time is
 compared with the target like any other, so the result does not depend on the order of
-arrival. Every output of batch ``n`` lives in a ``batch_id=n`` folder written once: a
-replay of a batch whose outputs committed leaves them as they are, and the anti-join
-ignores the batch's own folder, so each batch lands exactly once across restarts.
+arrival. Every output of a batch counts once: a repeated batch keeps what committed and
+writes the rest anew, whatever a stop in between left behind, and the anti-join ignores
+the batch's own rows.
 """
 
 from __future__ import annotations
@@ -23,16 +23,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from tablewise.functions.time import hour_start
 from tablewise.operators.logistic import logistic_probability, predicted_class
 from tablewise.sources.csv import LOSSLESS_OPTIONS
-from tablewise.sources.files import write_parquet_once
+from tablewise.sources.files import read_batches, write_batch_once
 
 CORRUPT = "_corrupt_record"
 KEY = "txn_id"
@@ -80,6 +79,11 @@ class ScoringModel:
         return rows.select(KEY, p.alias("probability"), predicted_class(p).alias("prediction"))
 
 
+def stored_schema(schema: StructType) -> StructType:
+    """Columns of the target table: those of the source and the event date."""
+    return StructType([*schema.fields, StructField("ts_date", DateType())])
+
+
 @dataclass
 class TransferBatch:
     """The ``foreachBatch`` function of the transfer pipeline (see the module notes)."""
@@ -95,37 +99,30 @@ class TransferBatch:
     def __post_init__(self) -> None:
         self.columns = self.schema.fieldNames()
 
-    def _seen(self, spark: SparkSession, batch_id: int, dates: list) -> DataFrame | None:
-        """Ids already stored for ``dates``; only those date folders are listed and read."""
-        if not dates:
-            return None
-        wanted = ",".join(sorted(str(d) for d in dates))
-        pattern = f"{self.target_dir}/batch_id=*/ts_date={{{wanted}}}"
-        try:
-            target = spark.read.option("basePath", self.target_dir).parquet(pattern)
-        except AnalysisException:
-            return None
-        return target.where(F.col("batch_id") != batch_id).select(KEY)
+    def _seen(self, spark: SparkSession, batch_id: int, dates: list) -> DataFrame:
+        """Ids that other batches stored for ``dates``; only those date folders are read."""
+        target = read_batches(spark, self.target_dir, stored_schema(self.schema))
+        on_dates = F.col("ts_date").isin(dates) | F.col("ts_date").isNull()
+        return target.where(on_dates & (F.col("batch_id") != batch_id)).select(KEY)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
             bad = batch.where(F.col(CORRUPT).isNotNull())
-            write_parquet_once(bad, f"{self.quarantine_dir}/batch_id={batch_id}")
+            write_batch_once(bad, self.quarantine_dir, batch_id)
 
             good = batch.where(F.col(CORRUPT).isNull()).select(*self.columns).dropDuplicates([KEY])
             good = good.withColumn("ts_date", F.to_date(EVENT_TIME))
             dates = [r[0] for r in good.select("ts_date").distinct().collect()]
-            seen = self._seen(spark, batch_id, dates)
-            new = good if seen is None else good.join(seen, KEY, "left_anti")
+            new = good.join(self._seen(spark, batch_id, dates), KEY, "left_anti")
             new = new.persist()
             try:
-                write_parquet_once(new, f"{self.target_dir}/batch_id={batch_id}", ["ts_date"])
+                write_batch_once(new, self.target_dir, batch_id, ["ts_date"])
                 if self.hourly_dir:
-                    write_parquet_once(hourly_deltas(new), f"{self.hourly_dir}/batch_id={batch_id}")
+                    write_batch_once(hourly_deltas(new), self.hourly_dir, batch_id)
                 if self.scores_dir and self.model:
-                    write_parquet_once(self.model.score(new), f"{self.scores_dir}/batch_id={batch_id}")
+                    write_batch_once(self.model.score(new), self.scores_dir, batch_id)
             finally:
                 new.unpersist()
         finally:
@@ -159,17 +156,18 @@ def start_transfer_pipeline(
 
 def ingested_transfers(spark: SparkSession, target_dir: str, schema: StructType) -> DataFrame:
     """The target table: one row per transaction id, in the source schema."""
-    return spark.read.parquet(target_dir).select(*schema.fieldNames())
+    return read_batches(spark, target_dir, stored_schema(schema)).select(*schema.fieldNames())
 
 
-def quarantined_rows(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+def quarantined_rows(spark: SparkSession, quarantine_dir: str, schema: StructType) -> DataFrame:
     """Rows that did not fit the schema, with their raw text."""
-    return spark.read.parquet(quarantine_dir)
+    return read_batches(spark, quarantine_dir, StructType([*schema.fields, StructField(CORRUPT, StringType())]))
 
 
 def hourly_totals(spark: SparkSession, hourly_dir: str) -> DataFrame:
     """Current ``(hour, type, transactions, frauds, amount_total)``: the sum of all deltas."""
-    deltas = spark.read.parquet(hourly_dir)
+    columns = "hour timestamp_ntz, type string, transactions bigint, frauds bigint, amount_total double"
+    deltas = read_batches(spark, hourly_dir, columns)
     return deltas.groupBy("hour", "type").agg(
         F.sum("transactions").cast("bigint").alias("transactions"),
         F.sum("frauds").cast("bigint").alias("frauds"),
@@ -179,4 +177,5 @@ def hourly_totals(spark: SparkSession, hourly_dir: str) -> DataFrame:
 
 def transfer_scores(spark: SparkSession, scores_dir: str) -> DataFrame:
     """``(txn_id, probability, prediction)``, one row per transaction scored."""
-    return spark.read.parquet(scores_dir).select(KEY, "probability", "prediction")
+    columns = f"{KEY} bigint, probability double, prediction int"
+    return read_batches(spark, scores_dir, columns).drop("batch_id")

@@ -43,4 +43,4 @@ def start_word_count(
 
 def word_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Current ``(word, count)`` from the change log."""
-    return latest_by_key(spark, output_dir, ["word"], ["count"])
+    return latest_by_key(spark, output_dir, "word string, count bigint", ["word"], ["count"])

@@ -161,7 +161,7 @@ def test_hot_split_join_equals_plain_join(spark):
     big = spark.createDataFrame([(i, i % 3 if i < 900 else i) for i in range(1000)], "id long, key long")
     counts = big.groupBy("key").agg(F.count(F.lit(1)).alias("n")).withColumn("total", F.lit(1000))
     lookup = counts.withColumn("tag", F.col("key") * 10)
-    got = sorted(tuple(r) for r in join_with_hot_split(big, lookup, ["key"], "n", "total", hot_share=0.01)
+    got = sorted(tuple(r) for r in join_with_hot_split(big, lookup, ["key"], "n", hot_rows=10)
                  .select("id", "key", "tag").collect())
     want = sorted(tuple(r) for r in big.join(lookup, "key").select("id", "key", "tag").collect())
     assert got == want
@@ -258,10 +258,11 @@ def test_line_problems(spark):
         ("x,Bad,Town, CA,5",),
         (" 6 ,Pad,Town, CA, 6",),
         ("7,Too,Many,Fields,Here,7",),
+        ('8,"Open,Town, GA,8',),
     ]
     df = spark.createDataFrame(lines, "line string")
     got = [r["reason"] for r in line_problems(df, "line", 5, (0, 4)).collect()]
-    assert got == [None, None, "field_count", "not_integer", "not_integer", None, "field_count"]
+    assert got == [None, None, "field_count", "not_integer", "not_integer", None, "field_count", "field_count"]
 
 
 @pytest.mark.parametrize("n", [0, 1, 5])
@@ -269,24 +270,3 @@ def test_top_k_with_few_rows(spark, n):
     df = spark.createDataFrame([(i,) for i in range(n)], "x int")
     out = top_k(df, 3, [F.col("x").desc()]).collect()
     assert [r["rank"] for r in out] == list(range(1, min(n, 3) + 1))
-
-
-def test_train_test_split_forms(spark):
-    from tablewise.operators.split import train_test_split
-
-    df = spark.range(1000).withColumnRenamed("id", "k")
-    a, b = train_test_split(df, key="k")
-    assert a.count() + b.count() == 1000 and a.join(b, "k").count() == 0
-    r1, r2 = train_test_split(df, seed=3)
-    assert r1.count() + r2.count() == 1000 and r1.join(r2, "k").count() == 0
-
-
-def test_dense_values_to_ml_vector(spark):
-    from tablewise.functions.vectors import to_ml_vector
-
-    df = spark.createDataFrame(
-        [([1.0, 2.0], None), (None, (3, [1], [5.0])), (None, None)],
-        "dense array<double>, sparse struct<size:int, indices:array<int>, values:array<double>>",
-    )
-    out = df.select(to_ml_vector(dense_values("dense", "sparse")).alias("v")).collect()
-    assert [None if r["v"] is None else r["v"].toArray().tolist() for r in out] == [[1.0, 2.0], [0.0, 5.0, 0.0], None]

@@ -136,3 +136,30 @@ def test_bad_lines_are_quarantined_apart_from_good(spark, sf01):
     total = spark.read.parquet(f"{sf01}/brewery_lines.parquet").where("line_no > 1").count()
     assert good.count() + bad.count() == total
     assert good.join(bad, "line_id").count() == 0
+
+
+def test_awkward_texts_land_and_read_back(spark):
+    from tablewise.plans.landing import land_and_read_back
+    from tablewise.workspace import new_work_dir
+
+    texts = ["two\nlines", "carriage\rreturn", "both\r\n", 'back\\slash "quote"', 'ends \\', '\\"', " blanks ", "a,b", None, "'"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    back = land_and_read_back(df, new_work_dir(spark, "awkward"))
+    assert {r["id"]: r["text"] for r in back.collect()} == dict(enumerate(texts))
+
+
+def test_inferred_schema_is_stored_for_later_reads(spark):
+    from tablewise.sources.csv import load_schema, read_csv_inferred, write_delimited
+    from tablewise.workspace import new_work_dir
+
+    folder = write_delimited(spark.createDataFrame([(1, 2.5, "x")], "a int, b double, c string"), new_work_dir(spark, "inferred"))
+    kept = new_work_dir(spark, "schema")
+    read = read_csv_inferred(spark, folder, schema_path=kept)
+    assert load_schema(spark, kept) == read.schema
+
+
+def test_external_texts_are_exactly_as_wide_as_declared(spark):
+    from tablewise.plans.breweries import at_width
+
+    df = spark.createDataFrame([("x" * 130, 1), ("short", 2), (None, 3)], "name string, id int")
+    assert [r["name"] and len(r["name"]) for r in at_width(df).orderBy("id").collect()] == [100, 100, None]

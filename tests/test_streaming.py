@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewise.sources.csv import write_delimited
@@ -69,7 +70,7 @@ def test_pipeline_quarantines_rows_that_do_not_fit(spark):
     spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(incoming)
     ts.start_transfer_pipeline(spark, incoming, schema, f"{work}/target", f"{work}/quarantine", f"{work}/ck").awaitTermination()
     assert [r["txn_id"] for r in ts.ingested_transfers(spark, f"{work}/target", schema).collect()] == [1]
-    bad = ts.quarantined_rows(spark, f"{work}/quarantine").collect()
+    bad = ts.quarantined_rows(spark, f"{work}/quarantine", schema).collect()
     assert len(bad) == 1 and "abc" in bad[0][ts.CORRUPT]
 
 
@@ -85,11 +86,24 @@ def test_word_count_stream_resumes_without_recounting(spark):
     assert got == {"a": 2, "b": 2, "c": 1, "Awesome": 1, "awesome": 1}
 
 
-def test_replayed_batch_keeps_its_committed_output(spark):
-    from tablewise.sources.files import write_parquet_once
-
-    folder = f"{new_work_dir(spark, 'once')}/batch_id=0"
-    first = spark.createDataFrame([(1,)], "x int")
-    assert write_parquet_once(first, folder)
-    assert not write_parquet_once(spark.createDataFrame([(2,)], "x int"), folder)
-    assert [r["x"] for r in spark.read.parquet(folder).collect()] == [1]
+def test_repeated_batch_lands_once_whatever_a_stop_left_behind(spark):
+    schema = spark.createDataFrame([], DDL).schema
+    work = new_work_dir(spark, "replay")
+    batch = ts.TransferBatch(schema, f"{work}/target", f"{work}/bad", f"{work}/hourly", f"{work}/scores", ts.ScoringModel(0.0, {"amount": 1.0}))
+    rows = spark.createDataFrame([(1, T0, "A", 1.0, 0), (2, T0, "A", 2.0, 1)], DDL).withColumn(ts.CORRUPT, F.lit(None).cast("string"))
+    assert ts.ingested_transfers(spark, batch.target_dir, schema).count() == 0
+    assert ts.hourly_totals(spark, batch.hourly_dir).count() == 0
+    # Data files of a try that stopped before its marker was written.
+    left = rows.drop(ts.CORRUPT).withColumn("ts_date", F.to_date("ts"))
+    no_marker = spark.sparkContext._jsc.hadoopConfiguration()
+    no_marker.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        left.write.partitionBy("ts_date").parquet(f"{batch.target_dir}/batch_id=0/attempt=stopped")
+    finally:
+        no_marker.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    for _ in range(2):
+        batch(rows, 0)
+    batch(rows, 1)
+    assert sorted(r["txn_id"] for r in ts.ingested_transfers(spark, batch.target_dir, schema).collect()) == [1, 2]
+    assert [r["transactions"] for r in ts.hourly_totals(spark, batch.hourly_dir).collect()] == [2]
+    assert sorted(r["txn_id"] for r in ts.transfer_scores(spark, batch.scores_dir).collect()) == [1, 2]
