@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: stored intermediates and gapless numbering."""
+"""Helpers shared by the corpus operators: samples, bound values and gapless numbering."""
 
 from __future__ import annotations
 
@@ -8,18 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.workspace import new_work_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the session's shared folder and read it back.
-
-    Cuts the lineage and survives lost executors, since every executor can reread the files.
-    """
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def text_or_empty(name: str) -> Column:
     """The text column with null read as the empty text."""

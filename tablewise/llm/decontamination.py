@@ -7,7 +7,8 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import broadcast_up_to, stored
+from tablewise.llm.common import broadcast_up_to
+from tablewise.workspace import stored
 
 WORDS = 5
 """Words per shingle."""

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import number_rows, stored, text_or_empty
+from tablewise.llm.common import number_rows
+from tablewise.workspace import stored
 
 STEPS_PER_DOUBLING = 64
 """Lengths are counted in bins this fine, so the histogram stays under a few thousand bins."""

@@ -7,7 +7,8 @@ from bisect import bisect_left, insort
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import number_rows, stored, text_or_empty
+from tablewise.llm.common import number_rows, text_or_empty
+from tablewise.workspace import stored
 
 PARCELS = 4096
 """Small groups are packed as this many parcels, which bounds what the packing step holds."""

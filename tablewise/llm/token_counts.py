@@ -9,7 +9,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import stored, text_or_empty
+from tablewise.llm.common import text_or_empty
+from tablewise.workspace import stored
 
 BLANK = "▁"
 FREQUENT = 300_000
