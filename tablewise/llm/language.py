@@ -47,22 +47,32 @@ def presence_rows(texts: list[str]) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
-def fit_languages(rows: np.ndarray, languages: np.ndarray) -> Model:
+def unpacked(bits: np.ndarray) -> np.ndarray:
+    """Rows of :func:`presence_rows` from their packed bits."""
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    rows /= np.sqrt(rows.sum(axis=1, keepdims=True))
+    return rows
+
+
+def fit_languages(bits: np.ndarray, languages: np.ndarray) -> Model:
     """Kernel ridge regression, one language against the rest, on Nyström landmarks.
 
     The kernel of two texts is the normalised number of n-grams both contain, the inner
     product of their rows. A prediction is ``K(text, landmarks) @ coefficients``; as the
     kernel is linear in the text's row, landmarks and coefficients fold into one matrix.
+    ``bits`` holds the packed rows; only ``BATCH`` of them and the landmarks are unpacked
+    at a time.
     """
     names = sorted(set(languages))
     target = (languages[:, None] == np.array(names)[None, :]).astype(np.float64)
     of_each = [np.flatnonzero(target[:, k])[: max(1, LANDMARKS // len(names))] for k in range(len(names))]
-    landmarks = rows[np.concatenate(of_each)]
-    to_landmarks = (rows @ landmarks.T).astype(np.float64)
+    landmarks = unpacked(bits[np.concatenate(of_each)])
+    blocks = [unpacked(bits[at : at + BATCH]) @ landmarks.T for at in range(0, len(bits), BATCH)]
+    to_landmarks = np.concatenate(blocks).astype(np.float64)
     between = (landmarks @ landmarks.T).astype(np.float64)
     left = to_landmarks.T @ to_landmarks + RIDGE * between + 1e-6 * np.eye(len(landmarks))
     coefficients = np.linalg.solve(left, to_landmarks.T @ target)
-    return Model(names, (landmarks.T @ coefficients).astype(np.float32))
+    return Model(names, landmarks.T @ coefficients.astype(np.float32))
 
 
 def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model | None:
@@ -86,9 +96,7 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if found.empty:
         return None
     bits = np.frombuffer(b"".join(found["bits"]), dtype=np.uint8).reshape(len(found), -1)
-    present = np.unpackbits(bits, axis=1).astype(np.float32)
-    present /= np.sqrt(present.sum(axis=1, keepdims=True))
-    return fit_languages(present, found["lang"].to_numpy(str))
+    return fit_languages(bits, found["lang"].to_numpy(str))
 
 
 def identify_languages(docs: DataFrame, model: Model | None, text_col: str = "text") -> DataFrame:
