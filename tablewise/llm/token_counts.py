@@ -13,8 +13,8 @@ from tablewise.llm.common import text_or_empty
 from tablewise.workspace import stored
 
 BLANK = "▁"
-FREQUENT = 300_000
-"""Pre-tokens counted by a broadcast table; the rarer ones go through a shuffle join."""
+FREQUENT = 500_000
+"""At most so many pre-tokens are counted by a broadcast table; the rarer ones go through a shuffle join."""
 
 
 def pre_tokens(text: Column) -> Column:
@@ -47,6 +47,18 @@ def count_pieces(words: DataFrame, model: bytes) -> DataFrame:
     return words.mapInPandas(encode, "word string, uses long, pieces long")
 
 
+def least_uses(words: DataFrame) -> int:
+    """Number of uses that at most ``FREQUENT`` words reach, from a histogram of at most 64 rows."""
+    level = F.floor(F.log2("uses")).cast("int")
+    taken, least = 0, 62
+    for r in sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True):
+        taken += r["count"]
+        if taken > FREQUENT:
+            break
+        least = r["level"]
+    return 2**least
+
+
 def count_tokens(
     docs: DataFrame, model_path: str, limit: int = 4096, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -64,9 +76,8 @@ def count_tokens(
     words = filled.select(F.col(id_col), F.explode(pre_tokens(F.col(text_col))).alias("word"))
     uses = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
     pieces = stored(count_pieces(uses, model), "piece-counts")
-    frequent = F.broadcast(
-        pieces.orderBy(F.desc("uses"), "word").limit(FREQUENT).select("word", F.col("pieces").alias("known"))
-    )
+    often = F.col("uses") >= least_uses(pieces)
+    frequent = F.broadcast(pieces.filter(often).select("word", F.col("pieces").alias("known")))
     looked_up = words.join(frequent, "word", "left")
     common = looked_up.groupBy(id_col).agg(F.coalesce(F.sum("known"), F.lit(0)).alias("n"))
     rare = (
