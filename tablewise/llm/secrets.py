@@ -23,7 +23,10 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
 
 ALPHABETS = {
     "hex": (r"^[0-9a-f]*[a-f][0-9a-f]*$", "0123456789abcdef"),
+    "upper hex": (r"^[0-9A-F]*[A-F][0-9A-F]*$", "0123456789ABCDEF"),
     "base32": (r"^[A-Z2-7]*[A-Z][A-Z2-7]*=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    "upper base36": (r"^[0-9A-Z]*[A-Z][0-9A-Z]*=*$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    "base36": (r"^[0-9a-z]*[a-z][0-9a-z]*=*$", "0123456789abcdefghijklmnopqrstuvwxyz"),
     "base64": (
         r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+=*$",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
