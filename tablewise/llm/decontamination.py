@@ -16,7 +16,7 @@ SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS = 4, 16
 ANCHORS = 5_000_000
 """Benchmarks with up to this many shingles travel to the documents; larger ones are joined by a shuffle."""
-RADIUS = 15
+RADIUS = 19
 """Fingerprints up to this many bits apart are compared exactly."""
 NEAR = [
     sum(1 << b for b in bits) for n in range(RADIUS // BLOCKS + 1) for bits in combinations(range(BLOCK_BITS), n)
@@ -70,13 +70,14 @@ def close_prints(windows: DataFrame, items: DataFrame) -> DataFrame:
     """All pairs of a window and an item whose fingerprints are at most ``RADIUS`` bits apart.
 
     Every item is listed under its blocks and their near variants; a window looks up its
-    own blocks. Both tables have a column ``print``; the others of ``windows`` and ``items``
+    own blocks. The index has thousands of rows per item, so it is merged and never held in
+    memory. Both tables have a column ``print``; the others of ``windows`` and ``items``
     form the pairs.
     """
     index = items.withColumnRenamed("print", "item_print").select("*", F.posexplode(blocks_of(F.col("item_print"))).alias("block", "bits"))
     index = index.withColumn("change", F.explode(F.array(*map(F.lit, NEAR))))
     index = index.withColumn("bits", F.col("bits").bitwiseXOR(F.col("change"))).drop("change")
-    looked_up = windows.select("*", F.posexplode(blocks_of(F.col("print"))).alias("block", "bits")).join(index, ["block", "bits"])
+    looked_up = windows.select("*", F.posexplode(blocks_of(F.col("print"))).alias("block", "bits")).join(index.hint("merge"), ["block", "bits"])
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     return looked_up.filter(near).drop("block", "bits", "print", "item_print").distinct()
 
@@ -88,7 +89,8 @@ def find_passages(
 
     Returns one row (``id_col``, ``item_col``, start, similarity) per document, item and
     place: a window of as many words as the item whose weighted shingle similarity to it is
-    ``SIMILARITY`` or more; ``start`` counts words from 1. Windows are cut where a document
+    ``SIMILARITY`` or more; ``start`` counts words from 1. A passage just at that similarity
+    is missed in the rare case that its fingerprint is more than ``RADIUS`` bits away. Windows are cut where a document
     and the benchmark share a shingle, as every such passage must; the fingerprints then
     find the items. Null and empty texts, and those of fewer than ``WORDS`` words, match
     nothing. Repeated rows give their matches once.
