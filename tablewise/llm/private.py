@@ -8,12 +8,22 @@ from pyspark.sql import functions as F
 from tablewise.llm.common import let
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-PHONE = r"(?<![\p{L}\p{N}])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
 ADDRESS = r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\p{L}\p{N}]|\.\d)"
 DATE = r"(?<![\p{L}\p{N}/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d)(?![\p{L}\p{N}/-])"
-CARD = r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}])"
+OTHER = rf"(?! (?:{ADDRESS}|{DATE}))"
+NATIONAL = r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
+PHONE = (
+    r"(?<![\p{L}\p{N}])\+\d{1,3}[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)"
+    r"|(?<![\p{L}\p{N}])\+(?=[1-9](?:[ .()-]{0,2}\d){7})(?!\d+\.\d+(?![\d.]|[ -]\d))"
+    rf"\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?(?:{OTHER}[ .-]?\d{{2,4}}){{2,4}}(?!\d)"
+    rf"|(?<![\p{{L}}\p{{N}}.-]){NATIONAL}(?![\p{{L}}\p{{N}}]|[.-]\d)"
+)
+CARD = rf"(?<![\p{{L}}\p{{N}}])\d(?:(?! (?:{ADDRESS}|{DATE}|{NATIONAL}(?!\d)))[ -]?\d){{12,}}(?![\p{{L}}\p{{N}}])"
 KINDS = {"email": EMAIL, "phone": PHONE, "address": ADDRESS, "date": DATE, "card": CARD}
-"""Patterns of e-mail addresses, phone numbers, IPv4 addresses, dates and payment cards."""
+"""Patterns of e-mail addresses, phone numbers, IPv4 addresses, dates and payment cards.
+
+Phone numbers are international ones after a plus sign, and national ones of 3, 3 and 4 digits
+with separators. A card's match may hold further numbers beside it, but none of the other kinds."""
 
 ANY = "|".join(KINDS.values())
 ROUNDS = 8
@@ -81,9 +91,17 @@ def other_email(found: Column, key: str) -> Column:
 
 
 def other_phone(found: Column, digits: Column, key: str) -> Column:
-    """The same country code and punctuation with the last ten digits permuted."""
-    country = F.substr(digits, F.lit(1), F.char_length(digits) - 10)
-    return let(F.concat(country, permute_digits(F.right(digits, F.lit(10)), key)), lambda new: refill(found, new))
+    """The same country code and punctuation with the other digits permuted.
+
+    A country code without a separator after it is what stands before the last ten digits.
+    """
+    marked = F.char_length(F.regexp_extract(found, r"^\+(\d{1,3})[ .(-]", 1))
+    code = F.when(marked > 0, marked).otherwise(F.greatest(F.char_length(digits) - 10, F.lit(0)))
+
+    def moved(n: Column) -> Column:
+        return F.concat(F.substr(digits, F.lit(1), n), permute_digits(F.substr(digits, n + 1), key))
+
+    return let(let(code, moved), lambda new: refill(found, new))
 
 
 def other_address(found: Column, key: str) -> Column:
@@ -97,15 +115,38 @@ def other_address(found: Column, key: str) -> Column:
     return F.array_join(let(permute(whole, 65536, 65536, key), octets), ".")
 
 
-def other_card(found: Column, digits: Column, key: str) -> Column:
-    """Another number with a valid check digit; the same one if its own is wrong."""
+def other_card(digits: Column, key: str) -> Column:
+    """Another number with a valid check digit."""
 
     def checked(new: Column) -> Column:
-        check = F.pmod(-luhn_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string")
-        return let(F.concat(new, check), lambda whole: refill(found, whole))
+        return F.concat(new, F.pmod(-luhn_sum(F.concat(new, F.lit("0"))), F.lit(10)).cast("string"))
+
+    return let(let(F.substr(digits, F.lit(1), F.char_length(digits) - 1), lambda p: permute_digits(p, key)), checked)
+
+
+def other_cards(found: Column, key: str) -> Column:
+    """The run of numbers with every valid card in it replaced.
+
+    A card has 13 to 19 digits, starts and ends at separators and has a valid check digit;
+    of those with the same start the longest counts. Other numbers of the run stay.
+    """
+
+    def of_groups(groups: Column) -> Column:
+        def step(s: Column, i: Column) -> Column:
+            ends = F.sequence(i, F.least(i + 18, F.size(groups)))
+            runs = F.transform(ends, lambda j: F.struct(j.alias("end"), F.array_join(F.slice(groups, i, j - i + 1), "").alias("digits")))
+            cards = F.filter(runs, lambda r: F.char_length(r["digits"]).between(13, 19) & (luhn_sum(r["digits"]) % 10 == 0))
+
+            def longest(c: Column) -> Column:
+                new = F.when(c.isNull(), F.element_at(groups, i)).otherwise(other_card(c["digits"], key))
+                return F.struct(F.concat(s["digits"], new).alias("digits"), F.coalesce(c["end"], i).alias("end"))
+
+            return F.when(i <= s["end"], s).otherwise(let(F.try_element_at(cards, F.lit(-1)), longest))
+
+        start = F.struct(F.lit("").alias("digits"), F.lit(0).alias("end"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda s: s["digits"])
 
-    payload = let(F.substr(digits, F.lit(1), F.char_length(digits) - 1), lambda p: permute_digits(p, key))
-    return F.when(luhn_sum(digits) % 10 == 0, let(payload, checked)).otherwise(found)
+    return let(let(F.split(found, "[ -]"), of_groups), lambda new: refill(found, new))
 
 
 def other_date(found: Column, pattern: str, key: str) -> Column:
@@ -125,23 +166,24 @@ def pseudonym(found: Column, key: str) -> Column:
     def by_kind(digits: Column) -> Column:
         return (
             F.when(found.contains("@"), other_email(found, key))
-            .when(found.startswith("+"), other_phone(found, digits, key))
+            .when(found.startswith("+") | found.rlike(f"^{NATIONAL}$"), other_phone(found, digits, key))
             .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), other_address(found, key))
             .when(found.rlike(r"^\d{4}-\d\d-\d\d$"), other_date(found, "yyyy-MM-dd", key))
             .when(found.rlike(r"^\d\d/\d\d/\d{4}$"), other_date(found, "dd/MM/yyyy", key))
             .when(found.rlike(r"^\d\d\.\d\d\.\d{4}$"), other_date(found, "dd.MM.yyyy", key))
-            .otherwise(other_card(found, digits, key))
+            .otherwise(other_cards(found, key))
         )
 
     return let(F.regexp_replace(found, "[^0-9]", ""), by_kind)
 
 
 def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """Replace personal data in every text and add n_private, the number of replacements.
+    """Replace personal data in every text and add n_private, the number of places replaced.
 
     E-mail addresses get a keyed name; phone numbers, IPv4 addresses, valid dates and
     payment cards with a valid check digit are permuted within their format by ``key``, so
-    equal values stay equal across documents and different ones stay different. Everything
+    equal values stay equal across documents and different ones stay different. Cards side by
+    side count as one place. Everything
     else in the text stays as it is. Null texts stay null with 0 replacements, repeated
     rows are all kept, and an existing column n_private is replaced.
     """
