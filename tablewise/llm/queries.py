@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablewise.llm.common import hash_remainder
 from tablewise.llm.decontamination import find_passages
 from tablewise.llm.language import identify_languages, learn_languages
+from tablewise.llm.main_text import extract_main_text
 from tablewise.llm.near_texts import near_duplicates
 from tablewise.llm.near_vectors import near_vectors
 from tablewise.llm.packing import pack_batches
@@ -102,3 +103,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts and other boilerplate."""
+    return extract_main_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
