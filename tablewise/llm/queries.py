@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewise.llm.common import hash_remainder
 from tablewise.llm.decontamination import find_passages
+from tablewise.llm.hard_negatives import hard_negatives
 from tablewise.llm.language import identify_languages, learn_languages
 from tablewise.llm.main_text import extract_main_text
 from tablewise.llm.near_texts import near_duplicates
@@ -108,3 +109,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The article text of every web page, without menus, adverts and other boilerplate."""
     return extract_main_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every 50th embedding, searched among all rows.
+
+    A seventh of the labels is moved to the next class first: noise that a miner must live with.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, label)
