@@ -15,6 +15,7 @@ from tablewise.llm.main_text import extract_main_text
 from tablewise.llm.near_texts import near_duplicates
 from tablewise.llm.near_vectors import near_vectors
 from tablewise.llm.packing import pack_batches
+from tablewise.llm.phrases import find_phrases
 from tablewise.llm.private import replace_private
 from tablewise.llm.quality import score_quality
 from tablewise.llm.secrets import find_secrets, spans_text
@@ -118,3 +119,8 @@ def embedding_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, label)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return find_phrases(read_table(spark, tables_dir, "documents"))
