@@ -30,18 +30,29 @@ OTHER = "und"
 """Language of the documents that name none."""
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Numbers as bytes: all lowest bytes first, then all next ones. Planes of zeros compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(raw: bytes, kind: type) -> np.ndarray:
+    """Undo ``to_planes``."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def word_blocks(docs: DataFrame) -> DataFrame:
     """Cut texts (lang, text) into blocks of one language with a word list of their own.
 
     Each block holds its distinct words, how often each occurs, and the text as places in
-    that list (int32, from 1), where 0 ends a piece.
+    that list (int32 in planes, from 1), where 0 ends a piece.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            block = batch["text"].str.len().cumsum() // BLOCK
-            for (lang, _), part in batch.groupby(["lang", block]):
+            length = batch["text"].str.len()
+            for (lang, _), part in batch.groupby(["lang", length.groupby(batch["lang"]).cumsum() // BLOCK]):
                 raw = "\n".join(part["text"]).encode("utf-8", "replace").translate(TABLE)
                 tokens = [END, *raw.replace(END, b" \xff ").split()]
                 places, words = pd.factorize(np.array(tokens, dtype=object))
@@ -53,7 +64,7 @@ def word_blocks(docs: DataFrame) -> DataFrame:
                         "lang": [lang],
                         "words": [[w.decode() for w in words[1:]]],
                         "uses": [uses[1:]],
-                        "places": [places.astype(np.int32).tobytes()],
+                        "places": [to_planes(places.astype(np.int32))],
                     }
                 )
 
@@ -92,14 +103,14 @@ def packed_filter(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndar
     """Sorted counters as bytes: each quotient in use once with the length of its run, then remainders and counts."""
     used, runs = np.unique(quotients, return_counts=True)
     arrays = {"used": used.astype(np.uint32), "runs": runs.astype(np.uint32), "remainders": remainders, "counts": counts.astype(np.int64)}
-    return {name: values.tobytes() for name, values in arrays.items()}
+    return {name: to_planes(values) for name, values in arrays.items()}
 
 
 def unpacked(filters: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The counters of several filters, one filter after the other."""
 
     def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(filters[name]), dtype=kind)
+        return np.concatenate([from_planes(raw, kind) for raw in filters[name]])
 
     quotients = np.repeat(joined("used", np.uint32), joined("runs", np.uint32)).astype(np.uint64)
     return quotients, joined("remainders", np.uint64), joined("counts", np.int64)
@@ -115,7 +126,7 @@ def phrase_filters(blocks: DataFrame, bits: int, parts: int) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for raw, at, ids in zip(batch["places"], batch["at"], batch["ids"]):
-                places = np.frombuffer(raw, dtype=np.int32)
+                places = from_planes(raw, np.int32)
                 known = np.zeros(int(places.max()) + 1, dtype=np.uint64)
                 known[np.asarray(at)] = ids
                 a = np.concatenate([known[places], np.zeros(2, dtype=np.uint64)])
