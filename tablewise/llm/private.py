@@ -9,7 +9,7 @@ from tablewise.llm.common import let
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
 ADDRESS = r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\p{L}\p{N}]|\.\d)"
-DATE = r"(?<![\p{L}\p{N}/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|[0-3]\d/[01]\d/(?:19|20)\d\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d)(?![\p{L}\p{N}/-])"
+DATE = r"(?<![\p{L}\p{N}/.-])(?:(?:19|20)\d\d-[01]\d-[0-3]\d|(?:[0-3]\d/[01]\d|[01]\d/[0-3]\d)/(?:19|20)\d\d|[0-3]\d\.[01]\d\.(?:19|20)\d\d)(?![\p{L}\p{N}/-])"
 OTHER = rf"(?! (?:{ADDRESS}|{DATE}))"
 NATIONAL = r"(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})"
 PHONE = (
@@ -18,15 +18,27 @@ PHONE = (
     rf"\d{{1,3}}[ .-]?\(?\d{{1,4}}\)?(?:{OTHER}[ .-]?\d{{2,4}}){{2,4}}(?!\d)"
     rf"|(?<![\p{{L}}\p{{N}}.-]){NATIONAL}(?![\p{{L}}\p{{N}}]|[.-]\d)"
 )
-CARD = rf"(?<![\p{{L}}\p{{N}}])\d(?:(?! (?:{ADDRESS}|{DATE}|{NATIONAL}(?!\d)))[ -]?\d){{12,}}(?![\p{{L}}\p{{N}}])"
-KINDS = {"email": EMAIL, "phone": PHONE, "address": ADDRESS, "date": DATE, "card": CARD}
-"""Patterns of e-mail addresses, phone numbers, IPv4 addresses, dates and payment cards.
+CARD = (
+    r"(?<![\p{L}\p{N}])(?=\d(?:[ -]?\d){12})\d++(?![\p{L}\p{N}])"
+    rf"(?:(?! (?:{ADDRESS}|{DATE}|{NATIONAL}(?!\d)))[ -]\d++(?![\p{{L}}\p{{N}}]))*+"
+)
+IBAN = (
+    r"(?<![\p{L}\p{N}])[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z0-9]{4}(?: (?=[A-Z]{0,3}\d)[A-Z0-9]{4}){1,7}(?: (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?)"
+    r"(?![\p{L}\p{N}])"
+)
+SOCIAL = r"(?<![\p{L}\p{N}.-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\p{L}\p{N}]|[.-]\d)"
+KINDS = {"email": EMAIL, "phone": PHONE, "address": ADDRESS, "date": DATE, "iban": IBAN, "social": SOCIAL, "card": CARD}
+"""Patterns of e-mail addresses, phone numbers, IPv4 addresses, dates, bank accounts (IBAN),
+US social security numbers and payment cards.
 
 Phone numbers are international ones after a plus sign, and national ones of 3, 3 and 4 digits
-with separators. A card's match may hold further numbers beside it, but none of the other kinds."""
+with separators. A card's match is a whole run of numbers, of any length: it may hold further
+numbers beside the card, but none of the other kinds. Java's matcher needs stack for every
+repetition that it may take back, so unbounded ones are possessive."""
 
 ANY = "|".join(KINDS.values())
 ROUNDS = 8
+STRIP = 500
 CYCLE, CYCLE_START = (21, 487), "1901-01-01"
 """Days in 28 years, as two factors: after 28 years weekdays and leap days recur."""
 
@@ -128,25 +140,87 @@ def other_cards(found: Column, key: str) -> Column:
     """The run of numbers with every valid card in it replaced.
 
     A card has 13 to 19 digits, starts and ends at separators and has a valid check digit;
-    of those with the same start the longest counts. Other numbers of the run stay.
+    of those with the same start the longest counts. Other numbers of the run stay. The
+    run is rebuilt in strips of ``STRIP`` numbers, so a very long one takes time in proportion.
     """
 
-    def of_groups(groups: Column) -> Column:
+    def of_pieces(pieces: Column) -> Column:
+        """``pieces`` are the numbers, each with the separator after it."""
+
         def step(s: Column, i: Column) -> Column:
-            ends = F.sequence(i, F.least(i + 18, F.size(groups)))
-            runs = F.transform(ends, lambda j: F.struct(j.alias("end"), F.array_join(F.slice(groups, i, j - i + 1), "").alias("digits")))
-            cards = F.filter(runs, lambda r: F.char_length(r["digits"]).between(13, 19) & (luhn_sum(r["digits"]) % 10 == 0))
+            ends = F.sequence(i, F.least(i + 18, F.size(pieces)))
+            runs = F.transform(ends, lambda j: F.struct(j.alias("end"), F.array_join(F.slice(pieces, i, j - i + 1), "").alias("shape")))
+            runs = F.filter(runs, lambda r: F.char_length(r["shape"]) <= 38)
+            runs = F.transform(runs, lambda r: F.struct(r["end"].alias("end"), r["shape"].alias("shape"), F.translate(r["shape"], " -", "").alias("digits")))
+            cards = F.filter(runs, lambda r: r["digits"].rlike("^[0-9]{13,19}$") & (luhn_sum(r["digits"]) % 10 == 0))
 
             def longest(c: Column) -> Column:
-                new = F.when(c.isNull(), F.element_at(groups, i)).otherwise(other_card(c["digits"], key))
-                return F.struct(F.concat(s["digits"], new).alias("digits"), F.coalesce(c["end"], i).alias("end"))
+                new = F.when(c.isNull(), F.element_at(pieces, i)).otherwise(refill(c["shape"], other_card(c["digits"], key)))
+                return F.struct(F.concat(s["text"], new).alias("text"), F.coalesce(c["end"], i).alias("end"))
 
             return F.when(i <= s["end"], s).otherwise(let(F.try_element_at(cards, F.lit(-1)), longest))
 
-        start = F.struct(F.lit("").alias("digits"), F.lit(0).alias("end"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda s: s["digits"])
+        def strip(s: Column, first: Column) -> Column:
+            start = F.struct(F.lit("").alias("text"), s["end"].alias("end"))
+            done = F.aggregate(F.sequence(first, F.least(first + (STRIP - 1), F.size(pieces))), start, step)
+            return let(done, lambda d: F.struct(F.array_append(s["texts"], d["text"]).alias("texts"), d["end"].alias("end")))
+
+        start = F.struct(F.array().cast("array<string>").alias("texts"), F.lit(0).alias("end"))
+        firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(STRIP))
+        return F.aggregate(firsts, start, strip, lambda s: F.array_join(s["texts"], ""))
+
+    return let(F.split(found, "(?<=[ -])"), of_pieces)
+
+
+def remainder_97(account: Column) -> Column:
+    """An account number without blanks, country and check digits moved behind and letters read as 10 to 35, modulo 97."""
+    moved = F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4)))
+
+    def add(s: Column, c: Column) -> Column:
+        return F.when(c.rlike("[0-9]"), s * 10 + F.ascii(c) - 48).otherwise(s * 100 + F.ascii(c) - 55) % 97
+
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda s, c: F.when(c == "", s).otherwise(add(s, c)))
+
+
+def other_iban(found: Column, key: str) -> Column:
+    """The same country, bank letters and spacing with up to 18 last digits permuted and valid check digits.
+
+    What stands behind a shorter valid number stays. Null if no part from the start is valid.
+    """
+
+    def of_groups(groups: Column) -> Column:
+        starts = F.transform(F.sequence(F.lit(1), F.size(groups)), lambda j: F.array_join(F.slice(groups, 1, j), " "))
+        valid = F.filter(starts, lambda a: (F.char_length(F.translate(a, " ", "")) >= 15) & (remainder_97(F.translate(a, " ", "")) == 1))
+        return let(F.try_element_at(valid, F.lit(-1)), replaced)
+
+    def replaced(account: Column) -> Column:
+        digits = F.regexp_replace(F.substr(account, F.lit(5)), "[^0-9]", "")
+        kept = F.greatest(F.char_length(digits) - 18, F.lit(0))
+        moved = let(digits, lambda d: F.concat(F.substr(d, F.lit(1), kept), permute_digits(F.substr(d, kept + 1), key)))
+        body = refill(F.substr(account, F.lit(5)), moved)
+        country = F.substr(account, F.lit(1), F.lit(2))
+
+        def checked(b: Column) -> Column:
+            check = 98 - remainder_97(F.concat(country, F.lit("00"), F.translate(b, " ", "")))
+            return F.concat(country, F.lpad(check.cast("string"), 2, "0"), b, F.substr(found, F.char_length(account) + 1))
+
+        return F.when(F.char_length(digits) > 1, let(body, checked))
+
+    return let(F.split(found, " "), of_groups)
+
+
+def other_social(digits: Column, key: str) -> Column:
+    """Another valid social security number: areas 001 to 899 without 666, groups from 01, serials from 0001."""
+    area, group, serial = (F.substr(digits, F.lit(a), F.lit(n)).cast("long") for a, n in ((1, 3), (4, 2), (6, 4)))
+    whole = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(moved: Column) -> Column:
+        rest = F.floor(moved / 9999)
+        area = F.floor(rest / 99) + 1
+        parts = ((area + F.when(area >= 666, 1).otherwise(0), 3), (rest % 99 + 1, 2), (moved % 9999 + 1, 4))
+        return F.concat_ws("-", *(F.lpad(p.cast("string"), n, "0") for p, n in parts))
 
-    return let(let(F.split(found, "[ -]"), of_groups), lambda new: refill(found, new))
+    return let(permute(whole, 898 * 99, 9999, key), written)
 
 
 def other_date(found: Column, pattern: str, key: str) -> Column:
@@ -169,9 +243,11 @@ def pseudonym(found: Column, key: str) -> Column:
             .when(found.startswith("+") | found.rlike(f"^{NATIONAL}$"), other_phone(found, digits, key))
             .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), other_address(found, key))
             .when(found.rlike(r"^\d{4}-\d\d-\d\d$"), other_date(found, "yyyy-MM-dd", key))
-            .when(found.rlike(r"^\d\d/\d\d/\d{4}$"), other_date(found, "dd/MM/yyyy", key))
+            .when(found.rlike(r"^\d\d/[01]\d/\d{4}$") & (F.substr(found, F.lit(4), F.lit(2)) <= "12"), other_date(found, "dd/MM/yyyy", key))
+            .when(found.rlike(r"^\d\d/\d\d/\d{4}$"), other_date(found, "MM/dd/yyyy", key))
             .when(found.rlike(r"^\d\d\.\d\d\.\d{4}$"), other_date(found, "dd.MM.yyyy", key))
-            .otherwise(other_cards(found, key))
+            .when(found.rlike(r"^\d{3}-\d\d-\d{4}$"), other_social(digits, key))
+            .otherwise(F.coalesce(F.when(found.rlike("^[A-Z]"), other_iban(found, key)), other_cards(found, key)))
         )
 
     return let(F.regexp_replace(found, "[^0-9]", ""), by_kind)
@@ -180,12 +256,13 @@ def pseudonym(found: Column, key: str) -> Column:
 def replace_private(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """Replace personal data in every text and add n_private, the number of places replaced.
 
-    E-mail addresses get a keyed name; phone numbers, IPv4 addresses, valid dates and
-    payment cards with a valid check digit are permuted within their format by ``key``, so
-    equal values stay equal across documents and different ones stay different. Cards side by
-    side count as one place. Everything
-    else in the text stays as it is. Null texts stay null with 0 replacements, repeated
-    rows are all kept, and an existing column n_private is replaced.
+    E-mail addresses get a keyed name; phone numbers, IPv4 addresses, valid dates, social
+    security numbers, and bank accounts and payment cards with valid check digits are
+    permuted within their format by ``key``, so equal values stay equal across documents and
+    different ones stay different. Cards side by side count as one place. Everything else in
+    the text stays as it is. Null texts stay null with 0 replacements, repeated rows are all
+    kept, an empty table gives no rows, and an existing column n_private is replaced. Texts of
+    any length are read whole, also one long run of digits.
     """
     text = F.col(text_col)
     parts = F.arrays_zip(
