@@ -1,14 +1,26 @@
-"""Helpers shared by the corpus operators: samples, bound values and gapless numbering."""
+"""Helpers shared by the corpus operators: samples, bound values, compact arrays and gapless numbering."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """Numbers as bytes: all lowest bytes first, then all next ones. Planes of zeros compress to nothing."""
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def from_planes(raw: bytes, kind: type) -> np.ndarray:
+    """Undo ``to_planes``."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 def text_or_empty(name: str) -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))

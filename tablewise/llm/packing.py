@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewise.llm.common import number_rows
@@ -13,15 +13,10 @@ STEPS_PER_DOUBLING = 64
 """Lengths are counted in bins this fine, so the histogram stays under a few thousand bins."""
 
 
-def word_count(text_col: str) -> Column:
-    """Number of blank-separated words of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-
-
 def bucket_bounds(rows: list[int], longest: list[int], buckets: int) -> list[int]:
     """Upper lengths of at most ``buckets`` buckets that minimise the padded total.
 
-    ``rows[i]`` documents of at most ``longest[i]`` words lie in histogram bin ``i``, in
+    ``rows[i]`` documents of at most ``longest[i]`` tokens lie in histogram bin ``i``, in
     increasing order. Dynamic programming over the bins: the best cost of the first ``j``
     bins in ``k`` buckets ends with a bucket that pads bins ``i..j`` to ``longest[j]``.
     The real lengths are fixed, so least padded total means least padding.
@@ -50,22 +45,17 @@ def bucket_bounds(rows: list[int], longest: list[int], buckets: int) -> list[int
 
 
 def pack_batches(
-    docs: DataFrame,
-    buckets: int = 16,
-    budget: int = 65_536,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    length: Column | None = None,
+    docs: DataFrame, buckets: int = 16, budget: int = 65_536, id_col: str = "doc_id", length_col: str = "n_tokens"
 ) -> DataFrame:
-    """Group all documents into batches of similar length with at most ``budget`` padded words.
+    """Group all documents into batches of similar length with at most ``budget`` padded tokens.
 
-    Returns ``id_col``, length, padded_length (the bucket's upper length), batch (gapless
-    from 0 within its bucket) and place (position in the batch). ``length`` defaults to the
-    number of words. Documents longer than the budget form batches of one. Null and empty
-    texts have length 0 and are padded like the others of their bucket. Repeated rows are
-    all kept; an empty table gives no rows.
+    Takes the documents' token counts, as ``count_tokens`` gives them. Returns ``id_col``,
+    length, padded_length (the bucket's upper length), batch (gapless from 0 within its
+    bucket) and place (position in the batch). Documents longer than the budget form batches
+    of one. A null length counts as 0, and such documents are padded like the others of
+    their bucket. Repeated rows are all kept; an empty table gives no rows.
     """
-    size = word_count(text_col) if length is None else F.coalesce(length, F.lit(0)).cast("long")
+    size = F.coalesce(F.col(length_col), F.lit(0)).cast("long")
     sized = stored(docs.select(F.col(id_col), size.alias("length")), "lengths")
     step = F.floor(F.log2(F.col("length") + 1) * STEPS_PER_DOUBLING)
     bins = sized.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("rows"), F.max("length").alias("longest"))

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import number_rows
+from tablewise.llm.common import from_planes, number_rows, to_planes
 from tablewise.workspace import stored
 
 BLOCK = 4_000_000
@@ -30,17 +30,6 @@ OTHER = "und"
 """Language of the documents that name none."""
 
 
-def to_planes(values: np.ndarray) -> bytes:
-    """Numbers as bytes: all lowest bytes first, then all next ones. Planes of zeros compress to nothing."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def from_planes(raw: bytes, kind: type) -> np.ndarray:
-    """Undo ``to_planes``."""
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
-
-
 def word_blocks(docs: DataFrame) -> DataFrame:
     """Cut texts (lang, text) into blocks of one language with a word list of their own.
 

@@ -27,13 +27,14 @@ PSEUDONYM_KEY = "corpus-pseudonyms"
 """Key of the example jobs; give ``replace_private`` a secret one for real data."""
 
 
-def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens.
+def vocabulary_path() -> str:
+    """The vocabulary of the example jobs, ``piece_bpe_32k.model`` in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
-    The vocabulary ``piece_bpe_32k.model`` is read from the folder in ``TOKENIZER_DIR``.
-    """
-    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return count_tokens(read_table(spark, tables_dir, "documents"), model)
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    return count_tokens(read_table(spark, tables_dir, "documents"), vocabulary_path())
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in token-budget batches of similar length."""
-    return pack_batches(read_table(spark, tables_dir, "documents"))
+    return pack_batches(token_counts(spark, tables_dir))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

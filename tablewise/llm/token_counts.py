@@ -1,29 +1,27 @@
-"""Token counts of whole texts: each distinct pre-token is encoded once, then counts are joined."""
+"""Token counts of whole texts: each distinct pre-token is encoded once, then its pieces are summed per document."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import text_or_empty
+from tablewise.llm.common import from_planes, text_or_empty, to_planes
 from tablewise.workspace import stored
 
 BLANK = "▁"
-FREQUENT = 500_000
-"""At most so many pre-tokens are counted by a broadcast table; the rarer ones go through a shuffle join."""
-
-
-def pre_tokens(text: Column) -> Column:
-    """Cut a text before each run of blanks, after the leading blank that the encoder adds.
-
-    No piece of the vocabulary continues past the end of a word, so the pieces of a text
-    are those of its pre-tokens. The vocabulary's blank mark inside a text is a blank.
-    """
-    return F.split(F.concat(F.lit(" "), F.replace(text, F.lit(BLANK), F.lit(" "))), r"(?<=[^ ])(?= )")
+BLOCK = 4_000_000
+"""Texts are read in blocks of about this many characters."""
+PRE_TOKEN = re.compile(" +[^ ]+| +")
+"""A word with the blanks before it. No piece of the vocabulary continues past the end of a
+word, so the pieces of a text are those of its pre-tokens."""
 
 
 def check_vocabulary(model: bytes) -> None:
@@ -34,8 +32,42 @@ def check_vocabulary(model: bytes) -> None:
             raise ValueError("the vocabulary has pieces across words: texts cannot be cut at blanks")
 
 
+def frequency_blocks(docs: DataFrame) -> DataFrame:
+    """Cut documents (id, text, n_bytes) into blocks with a list of distinct pre-tokens each.
+
+    ``keys`` and ``times`` hold the pre-token frequencies of the documents: a key is the
+    document's place in the block times the length of ``words``, plus the place of the
+    pre-token in ``words``. A text starts with the blank that the encoder adds, and the
+    vocabulary's blank mark inside a text is a blank.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
+                texts = [PRE_TOKEN.findall(f" {t}".replace(BLANK, " ")) if t else [] for t in part["text"]]
+                places, words = pd.factorize(np.array([*chain.from_iterable(texts)], dtype=object))
+                doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
+                keys, times = np.unique(doc * max(1, len(words)) + places, return_counts=True)
+                number += 1
+                yield pd.DataFrame(
+                    {
+                        "block": [number],
+                        "ids": [part["id"].tolist()],
+                        "n_bytes": [part["n_bytes"].tolist()],
+                        "words": [words.tolist()],
+                        "keys": [to_planes(np.diff(keys, prepend=0))],
+                        "times": [to_planes(times.astype(np.int64))],
+                    }
+                )
+
+    kind = docs.schema["id"].dataType.simpleString()
+    schema = f"block long, ids array<{kind}>, n_bytes array<long>, words array<string>, keys binary, times binary"
+    return docs.mapInPandas(cut, schema)
+
+
 def count_pieces(words: DataFrame, model: bytes) -> DataFrame:
-    """Add the number of pieces to each pre-token of a table (word, uses)."""
+    """The number of pieces of each pre-token of a table (word)."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -44,19 +76,24 @@ def count_pieces(words: DataFrame, model: bytes) -> DataFrame:
             ids = encoder.encode([w[1:] for w in batch["word"]], num_threads=1)
             yield batch.assign(pieces=[max(1, len(i)) for i in ids])
 
-    return words.mapInPandas(encode, "word string, uses long, pieces long")
+    return words.mapInPandas(encode, "word string, pieces long")
 
 
-def least_uses(words: DataFrame) -> int:
-    """Number of uses that at most ``FREQUENT`` words reach, from a histogram of at most 64 rows."""
-    level = F.floor(F.log2("uses")).cast("int")
-    taken, least = 0, 62
-    for r in sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True):
-        taken += r["count"]
-        if taken > FREQUENT:
-            break
-        least = r["level"]
-    return 2**least
+def sum_pieces(blocks: DataFrame, id_type: str) -> DataFrame:
+    """Pieces per document of blocks that know the pieces of the pre-tokens at the places ``at``."""
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ids, n_bytes, n_words, keys, times, at, pieces in batch.itertuples(index=False):
+                of_word = np.zeros(max(1, n_words), dtype=np.int64)
+                if n_words:
+                    of_word[at] = pieces
+                doc, place = np.divmod(np.cumsum(from_planes(keys, np.int64)), len(of_word))
+                total = np.zeros(len(ids), dtype=np.int64)
+                np.add.at(total, doc, from_planes(times, np.int64) * of_word[place])
+                yield pd.DataFrame({"id": ids, "n_bytes": n_bytes, "n_tokens": total})
+
+    return blocks.mapInPandas(add, f"id {id_type}, n_bytes long, n_tokens long")
 
 
 def count_tokens(
@@ -65,31 +102,21 @@ def count_tokens(
     """Number of SentencePiece tokens of every whole text, without begin or end tokens.
 
     Returns ``id_col``, n_bytes (UTF-8), n_tokens and over_limit. Null and empty texts have
-    0 of each. Rows that share an id are counted together as one document.
+    0 of each. Repeated rows are all kept, and an empty table gives no rows. A long text is
+    cut at blanks like any other; one without blanks is encoded as a whole.
     ``model_path`` is read once on the driver and travels with the tasks.
     """
     with open(model_path, "rb") as file:
         model = file.read()
     check_vocabulary(model)
     text = text_or_empty(text_col)
-    filled = docs.filter(F.octet_length(text) > 0)
-    words = filled.select(F.col(id_col), F.explode(pre_tokens(F.col(text_col))).alias("word"))
-    uses = words.groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
-    pieces = stored(count_pieces(uses, model), "piece-counts")
-    often = F.col("uses") >= least_uses(pieces)
-    frequent = F.broadcast(pieces.filter(often).select("word", F.col("pieces").alias("known")))
-    looked_up = words.join(frequent, "word", "left")
-    common = looked_up.groupBy(id_col).agg(F.coalesce(F.sum("known"), F.lit(0)).alias("n"))
-    rare = (
-        looked_up.filter(F.col("known").isNull())
-        .repartition("word")  # serves the counting and the join: rare words travel once
-        .groupBy(id_col, "word")
-        .agg(F.count(F.lit(1)).alias("times"))
-        .join(pieces.select("word", "pieces"), "word")
-        .groupBy(id_col)
-        .agg(F.sum(F.col("times") * F.col("pieces")).alias("n"))
+    sized = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
+    blocks = stored(frequency_blocks(sized), "token-blocks")
+    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
+    pieces = stored(count_pieces(words.select("word").distinct(), model), "piece-counts")
+    known = words.join(pieces, "word").groupBy("block").agg(F.collect_list(F.struct("at", "pieces")).alias("known"))
+    counted = blocks.join(known, "block", "left").select(
+        "ids", "n_bytes", F.size("words").alias("n_words"), "keys", "times", F.col("known.at").alias("at"), F.col("known.pieces").alias("pieces")
     )
-    sizes = docs.select(F.col(id_col), F.octet_length(text).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n"))
-    parts = sizes.unionByName(common.unionByName(rare).withColumn("n_bytes", F.lit(0).cast("long")))
-    total = parts.groupBy(id_col).agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
-    return total.withColumn("over_limit", F.col("n_tokens") > limit)
+    total = sum_pieces(counted, sized.schema["id"].dataType.simpleString())
+    return total.withColumnRenamed("id", id_col).withColumn("over_limit", F.col("n_tokens") > limit)
