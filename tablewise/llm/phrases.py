@@ -105,32 +105,30 @@ def unpacked(filters: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return quotients, joined("remainders", np.uint64), joined("counts", np.int64)
 
 
-def phrase_filters(blocks: DataFrame, bits: int, parts: int) -> DataFrame:
-    """Count the phrases of two and three words of every block (places, at, ids) in filters.
+def phrase_filters(blocks: DataFrame, numbers: DataFrame, bits: int, parts: int) -> DataFrame:
+    """Count the phrases of two and three words of every block (block, places) in filters.
 
-    ``ids`` gives the word id of the places in ``at``; phrases with another word are left
-    out. A filter is cut into ``parts`` by quotient.
+    ``numbers`` gives the word ids of a block (of, at, id); phrases with another word are
+    left out. A filter is cut into ``parts`` by quotient.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for raw, at, ids in zip(batch["places"], batch["at"], batch["ids"]):
-                places = from_planes(raw, np.int32)
-                known = np.zeros(int(places.max()) + 1, dtype=np.uint64)
-                known[np.asarray(at)] = ids
-                a = np.concatenate([known[places], np.zeros(2, dtype=np.uint64)])
-                a, b, c = a[:-2], a[1:-1], a[2:]
-                two = (a > 0) & (b > 0)
-                three = two & (c > 0)
-                high = np.concatenate([a[two], a[three]])
-                low = np.concatenate([b[two] << np.uint64(bits), b[three] << np.uint64(bits) | c[three]])
-                found = merged(*permuted(high, low, bits), np.ones(len(high), dtype=np.int64))
-                edges = np.searchsorted(found[0] * np.uint64(parts) >> np.uint64(bits), np.arange(parts + 1, dtype=np.uint64))
-                rows = [{"part": p, **packed_filter(*(x[s:e] for x in found))} for p, (s, e) in enumerate(zip(edges, edges[1:])) if s < e]
-                if rows:
-                    yield pd.DataFrame(rows)
-
-    return blocks.mapInPandas(count, "part int, used binary, runs binary, remainders binary, counts binary")
+    def count(block: pd.DataFrame, numbers: pd.DataFrame) -> pd.DataFrame:
+        places = from_planes(block["places"].iloc[0], np.int32)
+        known = np.zeros(int(places.max()) + 1, dtype=np.uint64)
+        known[numbers["at"]] = numbers["id"]
+        a = np.concatenate([known[places], np.zeros(2, dtype=np.uint64)])
+        a, b, c = a[:-2], a[1:-1], a[2:]
+        two = (a > 0) & (b > 0)
+        three = two & (c > 0)
+        high = np.concatenate([a[two], a[three]])
+        low = np.concatenate([b[two] << np.uint64(bits), b[three] << np.uint64(bits) | c[three]])
+        found = merged(*permuted(high, low, bits), np.ones(len(high), dtype=np.int64))
+        edges = np.searchsorted(found[0] * np.uint64(parts) >> np.uint64(bits), np.arange(parts + 1, dtype=np.uint64))
+        rows = [{"part": p, **packed_filter(*(x[s:e] for x in found))} for p, (s, e) in enumerate(zip(edges, edges[1:])) if s < e]
+        return pd.DataFrame(rows, columns=["part", "used", "runs", "remainders", "counts"])
+
+    both = blocks.groupBy("block").cogroup(numbers.groupBy("of"))
+    return both.applyInPandas(count, "part int, used binary, runs binary, remainders binary, counts binary")
 
 
 def frequent_phrases(filters: DataFrame, bits: int, least: int) -> DataFrame:
@@ -208,9 +206,8 @@ def find_phrases(
     bits = words.count().bit_length() or 1
     parts = max(1, 2 * sum(totals.values()) // PART)
     numbers = listed.select("block", "lang", (F.col("place") + 1).alias("at"), F.col("w.words").alias("word")).join(words, ["lang", "word"])
-    numbers = numbers.groupBy("block").agg(F.collect_list(F.struct("at", "id")).alias("known"))
-    numbered = blocks.select("block", "places").join(numbers, "block").select("places", F.col("known.at").alias("at"), F.col("known.id").alias("ids"))
-    phrases = frequent_phrases(phrase_filters(numbered, bits, parts), bits, least)
+    filters = phrase_filters(blocks.select("block", "places"), numbers.select(F.col("block").alias("of"), "at", "id"), bits, parts)
+    phrases = frequent_phrases(filters, bits, least)
 
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = weakest_cuts(phrases, words).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= keep)

@@ -17,8 +17,10 @@ from tablewise.llm.common import from_planes, text_or_empty, to_planes
 from tablewise.workspace import stored
 
 BLANK = "▁"
-BLOCK = 4_000_000
-"""Texts are read in blocks of about this many characters."""
+STEP = 2_000_000
+"""Texts are cut into pre-tokens in steps of about this many characters."""
+WORDS = 1 << 20
+"""A block ends once its list has this many pre-tokens."""
 PRE_TOKEN = re.compile(" +[^ ]+| +")
 """A word with the blanks before it. No piece of the vocabulary continues past the end of a
 word, so the pieces of a text are those of its pre-tokens."""
@@ -35,65 +37,71 @@ def check_vocabulary(model: bytes) -> None:
 def frequency_blocks(docs: DataFrame) -> DataFrame:
     """Cut documents (id, text, n_bytes) into blocks with a list of distinct pre-tokens each.
 
-    ``keys`` and ``times`` hold the pre-token frequencies of the documents: a key is the
-    document's place in the block times the length of ``words``, plus the place of the
-    pre-token in ``words``. A text starts with the blank that the encoder adds, and the
-    vocabulary's blank mark inside a text is a blank.
+    ``places`` and ``times`` hold the pre-token frequencies of the documents, one after the
+    other: where the pre-token stands in ``words`` and how often the document has it.
+    ``entries`` counts them by document. A text starts with the blank that the encoder adds,
+    and the vocabulary's blank mark inside a text is a blank.
     """
 
+    def block(number: int, listed: dict[str, int], parts: list[dict[str, np.ndarray]]) -> pd.DataFrame:
+        row = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
+        packed = {name: to_planes(row[name].astype(np.int32)) for name in ("places", "times", "entries")}
+        return pd.DataFrame([{"block": number, "ids": row["ids"], "n_bytes": row["n_bytes"], "words": list(listed), **packed}])
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = TaskContext.get().partitionId() << 32
+        number, listed, parts = TaskContext.get().partitionId() << 32, {}, []
         for batch in batches:
-            for _, part in batch.groupby(batch["text"].str.len().cumsum() // BLOCK):
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // STEP):
                 texts = [PRE_TOKEN.findall(f" {t}".replace(BLANK, " ")) if t else [] for t in part["text"]]
-                places, words = pd.factorize(np.array([*chain.from_iterable(texts)], dtype=object))
+                found, words = pd.factorize(np.array([*chain.from_iterable(texts)], dtype=object))
                 doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-                keys, times = np.unique(doc * max(1, len(words)) + places, return_counts=True)
-                number += 1
-                yield pd.DataFrame(
-                    {
-                        "block": [number],
-                        "ids": [part["id"].tolist()],
-                        "n_bytes": [part["n_bytes"].tolist()],
-                        "words": [words.tolist()],
-                        "keys": [to_planes(np.diff(keys, prepend=0))],
-                        "times": [to_planes(times.astype(np.int64))],
-                    }
-                )
+                keys, times = np.unique(doc * max(1, len(words)) + found, return_counts=True)
+                doc, found = np.divmod(keys, max(1, len(words)))
+                places = np.array([listed.setdefault(w, len(listed)) for w in words], dtype=np.int64)
+                entries = np.bincount(doc, minlength=len(texts))
+                parts.append({"ids": part["id"].to_numpy(), "n_bytes": part["n_bytes"].to_numpy(), "places": places[found], "times": times, "entries": entries})
+                if len(listed) >= WORDS:
+                    yield block(number, listed, parts)
+                    number, listed, parts = number + 1, {}, []
+        if parts:
+            yield block(number, listed, parts)
 
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"block long, ids array<{kind}>, n_bytes array<long>, words array<string>, keys binary, times binary"
+    schema = f"block long, ids array<{kind}>, n_bytes array<long>, words array<string>, places binary, times binary, entries binary"
     return docs.mapInPandas(cut, schema)
 
 
 def count_pieces(words: DataFrame, model: bytes) -> DataFrame:
-    """The number of pieces of each pre-token of a table (word)."""
+    """The number of pieces of the pre-tokens of all blocks (block, at, word).
+
+    Equal pre-tokens meet side by side, at most one from each block, and are encoded once.
+    """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
+            new = (batch["word"] != batch["word"].shift()).to_numpy()
             # The encoder puts one blank in front itself; a lone blank is one piece.
-            ids = encoder.encode([w[1:] for w in batch["word"]], num_threads=1)
-            yield batch.assign(pieces=[max(1, len(i)) for i in ids])
+            ids = encoder.encode([w[1:] for w in batch["word"][new]], num_threads=1)
+            pieces = np.array([max(1, len(i)) for i in ids], dtype=np.int32)
+            yield pd.DataFrame({"block": batch["block"], "at": batch["at"], "pieces": pieces[np.cumsum(new) - 1]})
 
-    return words.mapInPandas(encode, "word string, pieces long")
+    return words.repartition("word").sortWithinPartitions("word").mapInPandas(encode, "block long, at int, pieces int")
 
 
-def sum_pieces(blocks: DataFrame, id_type: str) -> DataFrame:
-    """Pieces per document of blocks that know the pieces of the pre-tokens at the places ``at``."""
+def sum_pieces(blocks: DataFrame, pieces: DataFrame, id_type: str) -> DataFrame:
+    """Pieces per document, from the frequencies and the pieces of the pre-tokens of its block."""
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for ids, n_bytes, n_words, keys, times, at, pieces in batch.itertuples(index=False):
-                of_word = np.zeros(max(1, n_words), dtype=np.int64)
-                if n_words:
-                    of_word[at] = pieces
-                doc, place = np.divmod(np.cumsum(from_planes(keys, np.int64)), len(of_word))
-                total = np.zeros(len(ids), dtype=np.int64)
-                np.add.at(total, doc, from_planes(times, np.int64) * of_word[place])
-                yield pd.DataFrame({"id": ids, "n_bytes": n_bytes, "n_tokens": total})
+    def add(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        row = block.iloc[0]
+        of_word = np.zeros(len(known), dtype=np.int64)
+        of_word[known["at"]] = known["pieces"]
+        places, times, entries = (from_planes(row[name], np.int32) for name in ("places", "times", "entries"))
+        so_far = np.concatenate([[0], np.cumsum(times * of_word[places])])
+        ends = np.cumsum(entries)
+        return pd.DataFrame({"id": row["ids"], "n_bytes": row["n_bytes"], "n_tokens": so_far[ends] - so_far[ends - entries]})
 
-    return blocks.mapInPandas(add, f"id {id_type}, n_bytes long, n_tokens long")
+    return blocks.groupBy("block").cogroup(pieces.groupBy("block")).applyInPandas(add, f"id {id_type}, n_bytes long, n_tokens long")
 
 
 def count_tokens(
@@ -112,11 +120,6 @@ def count_tokens(
     text = text_or_empty(text_col)
     sized = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
     blocks = stored(frequency_blocks(sized), "token-blocks")
-    words = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    pieces = stored(count_pieces(words.select("word").distinct(), model), "piece-counts")
-    known = words.join(pieces, "word").groupBy("block").agg(F.collect_list(F.struct("at", "pieces")).alias("known"))
-    counted = blocks.join(known, "block", "left").select(
-        "ids", "n_bytes", F.size("words").alias("n_words"), "keys", "times", F.col("known.at").alias("at"), F.col("known.pieces").alias("pieces")
-    )
-    total = sum_pieces(counted, sized.schema["id"].dataType.simpleString())
+    pieces = count_pieces(blocks.select("block", F.posexplode("words").alias("at", "word")), model)
+    total = sum_pieces(blocks.drop("words"), pieces, sized.schema["id"].dataType.simpleString())
     return total.withColumnRenamed("id", id_col).withColumn("over_limit", F.col("n_tokens") > limit)
