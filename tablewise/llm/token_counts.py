@@ -9,18 +9,16 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewise.llm.common import from_planes, text_or_empty, to_planes
-from tablewise.workspace import stored
+from tablewise.llm.common import text_or_empty
 
 BLANK = "▁"
 STEP = 2_000_000
 """Texts are cut into pre-tokens in steps of about this many characters."""
-WORDS = 1 << 20
-"""A block ends once its list has this many pre-tokens."""
+KNOWN = 1_000_000
+"""Pre-tokens that a task remembers before it starts anew."""
 PRE_TOKEN = re.compile(" +[^ ]+| +")
 """A word with the blanks before it. No piece of the vocabulary continues past the end of a
 word, so the pieces of a text are those of its pre-tokens."""
@@ -34,74 +32,36 @@ def check_vocabulary(model: bytes) -> None:
             raise ValueError("the vocabulary has pieces across words: texts cannot be cut at blanks")
 
 
-def frequency_blocks(docs: DataFrame) -> DataFrame:
-    """Cut documents (id, text, n_bytes) into blocks with a list of distinct pre-tokens each.
+def piece_counts(docs: DataFrame, model: bytes) -> DataFrame:
+    """Add n_tokens to documents (id, text, n_bytes), leaving out the text.
 
-    ``places`` and ``times`` hold the pre-token frequencies of the documents, one after the
-    other: where the pre-token stands in ``words`` and how often the document has it.
-    ``entries`` counts them by document. A text starts with the blank that the encoder adds,
-    and the vocabulary's blank mark inside a text is a blank.
+    Each task keeps the pieces of the pre-tokens it has met, up to ``KNOWN``, so a distinct
+    one is encoded once and nothing is shuffled. The pieces are joined to the pre-token
+    frequencies of every document and summed. A text starts with the blank that the encoder
+    adds, and the vocabulary's blank mark inside a text is a blank.
     """
 
-    def block(number: int, listed: dict[str, int], parts: list[dict[str, np.ndarray]]) -> pd.DataFrame:
-        row = {name: np.concatenate([p[name] for p in parts]) for name in parts[0]}
-        packed = {name: to_planes(row[name].astype(np.int32)) for name in ("places", "times", "entries")}
-        return pd.DataFrame([{"block": number, "ids": row["ids"], "n_bytes": row["n_bytes"], "words": list(listed), **packed}])
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, listed, parts = TaskContext.get().partitionId() << 32, {}, []
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
+        known: dict[str, int] = {}
         for batch in batches:
             for _, part in batch.groupby(batch["text"].str.len().cumsum() // STEP):
                 texts = [PRE_TOKEN.findall(f" {t}".replace(BLANK, " ")) if t else [] for t in part["text"]]
-                found, words = pd.factorize(np.array([*chain.from_iterable(texts)], dtype=object))
+                places, words = pd.factorize(np.array([*chain.from_iterable(texts)], dtype=object))
+                new = [w for w in words if w not in known]
+                # The encoder puts one blank in front itself; a lone blank is one piece.
+                known.update(zip(new, (max(1, len(i)) for i in encoder.encode([w[1:] for w in new], num_threads=1))))
+                pieces = np.array([known[w] for w in words], dtype=np.int64)
                 doc = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-                keys, times = np.unique(doc * max(1, len(words)) + found, return_counts=True)
-                doc, found = np.divmod(keys, max(1, len(words)))
-                places = np.array([listed.setdefault(w, len(listed)) for w in words], dtype=np.int64)
-                entries = np.bincount(doc, minlength=len(texts))
-                parts.append({"ids": part["id"].to_numpy(), "n_bytes": part["n_bytes"].to_numpy(), "places": places[found], "times": times, "entries": entries})
-                if len(listed) >= WORDS:
-                    yield block(number, listed, parts)
-                    number, listed, parts = number + 1, {}, []
-        if parts:
-            yield block(number, listed, parts)
-
-    kind = docs.schema["id"].dataType.simpleString()
-    schema = f"block long, ids array<{kind}>, n_bytes array<long>, words array<string>, places binary, times binary, entries binary"
-    return docs.mapInPandas(cut, schema)
-
-
-def count_pieces(words: DataFrame, model: bytes) -> DataFrame:
-    """The number of pieces of the pre-tokens of all blocks (block, at, word).
-
-    Equal pre-tokens meet side by side, at most one from each block, and are encoded once.
-    """
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
-        for batch in batches:
-            new = (batch["word"] != batch["word"].shift()).to_numpy()
-            # The encoder puts one blank in front itself; a lone blank is one piece.
-            ids = encoder.encode([w[1:] for w in batch["word"][new]], num_threads=1)
-            pieces = np.array([max(1, len(i)) for i in ids], dtype=np.int32)
-            yield pd.DataFrame({"block": batch["block"], "at": batch["at"], "pieces": pieces[np.cumsum(new) - 1]})
-
-    return words.repartition("word").sortWithinPartitions("word").mapInPandas(encode, "block long, at int, pieces int")
-
-
-def sum_pieces(blocks: DataFrame, pieces: DataFrame, id_type: str) -> DataFrame:
-    """Pieces per document, from the frequencies and the pieces of the pre-tokens of its block."""
-
-    def add(block: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        row = block.iloc[0]
-        of_word = np.zeros(len(known), dtype=np.int64)
-        of_word[known["at"]] = known["pieces"]
-        places, times, entries = (from_planes(row[name], np.int32) for name in ("places", "times", "entries"))
-        so_far = np.concatenate([[0], np.cumsum(times * of_word[places])])
-        ends = np.cumsum(entries)
-        return pd.DataFrame({"id": row["ids"], "n_bytes": row["n_bytes"], "n_tokens": so_far[ends] - so_far[ends - entries]})
+                keys, times = np.unique(doc * max(1, len(words)) + places, return_counts=True)
+                doc, places = np.divmod(keys, max(1, len(words)))
+                total = np.zeros(len(texts), dtype=np.int64)
+                np.add.at(total, doc, times * pieces[places])
+                yield pd.DataFrame({"id": part["id"], "n_bytes": part["n_bytes"], "n_tokens": total})
+                if len(known) > KNOWN:
+                    known.clear()
 
-    return blocks.groupBy("block").cogroup(pieces.groupBy("block")).applyInPandas(add, f"id {id_type}, n_bytes long, n_tokens long")
+    return docs.mapInPandas(count, f"id {docs.schema['id'].dataType.simpleString()}, n_bytes long, n_tokens long")
 
 
 def count_tokens(
@@ -119,7 +79,5 @@ def count_tokens(
     check_vocabulary(model)
     text = text_or_empty(text_col)
     sized = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
-    blocks = stored(frequency_blocks(sized), "token-blocks")
-    pieces = count_pieces(blocks.select("block", F.posexplode("words").alias("at", "word")), model)
-    total = sum_pieces(blocks.drop("words"), pieces, sized.schema["id"].dataType.simpleString())
+    total = piece_counts(sized, model)
     return total.withColumnRenamed("id", id_col).withColumn("over_limit", F.col("n_tokens") > limit)
