@@ -16,7 +16,9 @@ from tablewise.workspace import stored
 NEIGHBOURS = 100
 """Each vector is compared with this many that follow it in the order of a pass."""
 MISSED = 1e-3
-"""Accepted chance that no pass brings a pair at the threshold together."""
+"""Accepted chance that no pass of a round brings a pair at the threshold together, in evenly spread data."""
+SETTLED = 0.005
+"""Rounds end when two in a row each join fewer new vectors than this share of all joined."""
 KEY_BITS = 63
 BLOCK = 128
 
@@ -39,14 +41,14 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def projection_keys(vectors: DataFrame, passes: int) -> DataFrame:
+def projection_keys(vectors: DataFrame, passes: int, seed: int) -> DataFrame:
     """For each pass, the signs of random projections of (id, v), as one number that sorts by them."""
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         weights = np.left_shift(np.int64(1), np.arange(KEY_BITS, dtype=np.int64)[::-1])
         for batch in batches:
             for size, part in batch.groupby(batch["v"].map(len)):
-                planes = np.random.default_rng(size).standard_normal((size, passes * KEY_BITS))
+                planes = np.random.default_rng([seed, size]).standard_normal((size, passes * KEY_BITS))
                 signs = (unit(part["v"]) @ planes > 0).reshape(len(part), passes, KEY_BITS)
                 yield pd.DataFrame({"id": part["id"], "v": part["v"], "keys": list((signs * weights).sum(axis=2))})
 
@@ -85,6 +87,24 @@ def neighbour_links(ordered: DataFrame, cosine: float) -> DataFrame:
     return ordered.mapInPandas(compare, "a long, b long")
 
 
+def linked_in_rounds(vectors: DataFrame, cosine: float) -> DataFrame:
+    """Components (node, component) of close vectors (id, v), from rounds of passes with new projections.
+
+    One round suffices for evenly spread vectors. In a crowded region a pass leaves more
+    vectors between two close ones, so each round finds only a part of the links; how many
+    new ones it finds tells whether to go on.
+    """
+    passes, links, joined, quiet, seed = passes_needed(vectors.count(), cosine), None, 0, 0, 0
+    while quiet < 2:
+        ordered = projection_keys(vectors, passes, seed).repartitionByRange("pass", "key").sortWithinPartitions("pass", "key", "id")
+        new = neighbour_links(ordered, cosine)
+        found = smallest_reachable(new if links is None else links.unionByName(new), "a", "b")
+        links = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        before, joined, seed = joined, links.filter("a <> b").count(), seed + 1
+        quiet = quiet + 1 if joined - before <= SETTLED * joined else 0
+    return found
+
+
 def count_links(members: DataFrame, cosine: float) -> DataFrame:
     """Number of close vectors for each member (id, v, copies) of a component, itself not counted.
 
@@ -122,9 +142,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
     known = stored(usable.join(classes, "x").drop("x"), "vectors")
     single = known.filter("id = first")
 
-    keys = projection_keys(single.select("id", "v"), passes_needed(single.count(), cosine))
-    ordered = keys.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key", "id")
-    found = smallest_reachable(neighbour_links(ordered, cosine), "a", "b")
+    found = linked_in_rounds(single.select("id", "v"), cosine)
 
     members = stored(single.join(found.withColumnRenamed("node", "id"), "id").select("id", "component", "v", "copies"), "members")
     counted = members.select("id", "component").join(count_links(members, cosine), "id", "left")

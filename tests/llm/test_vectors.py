@@ -42,3 +42,22 @@ def test_near_vectors_equal_brute_force(spark):
         i: (0, i, True) for i in range(n, n + len(odd))
     }
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_close_pairs_in_a_crowded_region_are_found(spark):
+    rng = np.random.default_rng(9)
+    def unit(rows):
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    centre = unit(rng.standard_normal((1, 64)))
+
+    def beside(base, cosine):
+        away = rng.standard_normal(base.shape)
+        away = unit(away - (away * base).sum(axis=1, keepdims=True) * base)
+        return cosine * base + np.sqrt(1 - cosine**2) * away
+
+    crowd = beside(np.repeat(centre, 8000, axis=0), np.sqrt(0.9))  # cosine 0.9 to each other, on average
+    rows = np.concatenate([unit(rng.standard_normal((4000, 64))), crowd, beside(crowd[:200], 0.9505)])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    component = {r["vec_id"]: r["component_id"] for r in near_vectors(table).collect()}
+    assert sum(component[4000 + k] == component[12000 + k] for k in range(200)) >= 190
