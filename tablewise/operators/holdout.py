@@ -37,17 +37,22 @@ def model_input(df: DataFrame, encoder: FeatureEncoder, label: str, codes: bool
 
 @dataclass
 class HoldoutModel:
-    """A fitted model with the encoder it depends on."""
+    """A fitted model with the encoder it depends on; without usable training rows there is no model."""
 
     encoder: FeatureEncoder
-    model: LogisticRegressionModel
+    model: LogisticRegressionModel | None
     key: str
     label: str
     fitted_rows: int
+    classes: int
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Usable rows with ``probability`` (of label 1) and ``prediction`` added."""
-        out = self.model.transform(model_input(df, self.encoder, self.label).drop("label"))
+        """Usable rows with ``probability`` (of label 1) and ``prediction`` added; none without a model."""
+        rows = model_input(df, self.encoder, self.label).drop("label")
+        if self.model is None:
+            none = {"probability": F.lit(None).cast("double"), "prediction": F.lit(None).cast("int")}
+            return rows.where(F.lit(False)).withColumns(none)
+        out = self.model.transform(rows)
         return out.withColumns(
             {"probability": probability_of_positive("probability"), "prediction": F.col("prediction").cast("int")}
         )
@@ -60,7 +65,7 @@ class HoldoutModel:
         return scored.unionByName(df.where(~usable).select(self.key, *none, self.label))
 
     def coefficients(self) -> list[tuple[str, float]]:
-        return coefficient_rows(self.model, self.encoder.terms())
+        return coefficient_rows(self.model, self.encoder.terms()) if self.model else []
 
 
 def fit_holdout(
@@ -80,8 +85,8 @@ def fit_holdout(
             train, [c for c, r in roles.items() if r == "categorical"], [c for c, r in roles.items() if r == "numeric"]
         )
         rows = model_input(train, encoder, label).select("features", "label")
-        model = fit_logistic(rows, penalty=penalty, scale=scale)
-        fitted = rows.count()
+        classes = [r["count"] for r in rows.groupBy("label").count().collect()]
+        model = fit_logistic(rows, penalty=penalty, scale=scale) if classes else None
     finally:
         train.unpersist()
-    return HoldoutModel(encoder, model, key, label, fitted), data.where(F.col("part") == "test")
+    return HoldoutModel(encoder, model, key, label, sum(classes), len(classes)), data.where(F.col("part") == "test")

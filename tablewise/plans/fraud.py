@@ -258,53 +258,65 @@ class InSampleRun:
 
     train_rows: int
     fit_rows: int
-    model: LogisticRegressionModel
+    model: LogisticRegressionModel | None
     fitted: DataFrame
 
-    def terms(self) -> list[tuple[str, float]]:
+    def terms(self) -> list[tuple[str, float | None]]:
+        if self.model is None:
+            return [(name, None) for name in ("intercept", *AMOUNTS)]
         return coefficient_rows(self.model, AMOUNTS)
 
     def score_counts(self) -> DataFrame:
         """``(score, pos, neg)`` of the model's probabilities on the rows it was fitted on."""
+        if self.model is None:
+            return score_class_counts(self.fitted.withColumn("probability", F.lit(0.0)), "probability", "label")
         p = probability_of_positive("probability").alias("probability")
         return score_class_counts(self.model.transform(self.fitted).select(p, "label"), "probability", "label")
 
 
-def run_in_sample(spark: SparkSession, tables_dir: str, profile_path: str | None = None) -> InSampleRun:
+def run_in_sample(
+    spark: SparkSession, tables_dir: str, profile_path: str | None = None, profiled: bool = True
+) -> InSampleRun:
     """The original job: encoders on training rows, numeric model fitted on test rows.
 
-    The rows per part and type, from which the job reports its counts, are stored as a
-    table at ``profile_path`` (a new shared folder by default).
+    If ``profiled``, the rows per part and type are stored as a table at ``profile_path`` (a
+    new shared folder by default). Without rows to fit there is no model.
     """
     data = stored(split_transfers(spark, tables_dir), "model-transfers")
-    profile = stored(data.groupBy("part", CATEGORY).agg(F.count(F.lit(1)).alias("rows")), "type-profile", profile_path)
-    train_rows = profile.where("part = 'train'").agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    if profiled:
+        stored(data.groupBy("part", CATEGORY).agg(F.count(F.lit(1)).alias("rows")), "type-profile", profile_path)
+    train_rows = data.where("part = 'train'").count()
     encoder = fit_encoder(data.where("part = 'train'"), [CATEGORY], AMOUNTS)
     fitted = model_input(data.where("part = 'test'"), encoder, LABEL, codes=False)
     cached = fitted.select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return InSampleRun(train_rows, cached.count(), fit_logistic(cached), fitted)
+        rows = cached.count()
+        return InSampleRun(train_rows, rows, fit_logistic(cached) if rows else None, fitted)
     finally:
         cached.unpersist()
 
 
 def fraud_model_in_sample(spark: SparkSession, tables_dir: str, profile_path: str | None = None) -> DataFrame:
     """One row: training rows, fitted rows, intercept, three coefficients, in-sample AUC."""
-    run = run_in_sample(spark, tables_dir, profile_path)
+    return in_sample_report(run_in_sample(spark, tables_dir, profile_path))
+
+
+def in_sample_report(run: InSampleRun) -> DataFrame:
+    """The counts, terms and AUC of a run as one row; null terms and AUC without a model."""
     (_, intercept), *coefficients = run.terms()
     names = ["coef_amount", "coef_oldbalanceOrg", "coef_newbalanceOrig"]
     return auc_from_counts(run.score_counts()).select(
         F.lit(run.train_rows).cast("bigint").alias("n_train"),
         F.lit(run.fit_rows).cast("bigint").alias("n_fit"),
-        F.lit(intercept).alias("intercept"),
-        *(F.lit(c).alias(name) for name, (_, c) in zip(names, coefficients)),
+        F.lit(intercept).cast("double").alias("intercept"),
+        *(F.lit(c).cast("double").alias(name) for name, (_, c) in zip(names, coefficients)),
         "auc",
     )
 
 
 def fraud_model_lite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lighter entry point of the same job, with the same result."""
-    return fraud_model_in_sample(spark, tables_dir)
+    """The same model and result without the profiling step."""
+    return in_sample_report(run_in_sample(spark, tables_dir, profiled=False))
 
 
 def fraud_in_sample_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

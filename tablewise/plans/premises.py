@@ -220,10 +220,15 @@ def premises_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def premises_closure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How well type, city and location tell closed premises: ``(n_train, n_test, auc)`` held out."""
+    """How well type, city and location tell closed premises: ``(n_train, n_test, auc)`` held out.
+
+    ``auc`` is null if the training or the test rows are all closed or all open.
+    """
     current = stored(premises_current(spark, tables_dir), "current-premises")
     rows = current.select("datasetId", "type", "city", "geoX", "geoY", F.col("dateEnd").isNotNull().cast("int").alias("closed"))
     model, test = fit_holdout(rows, "closed", "datasetId", penalty=0.001, scale=False)
     return exact_auc(model.score(test), "probability", "closed").select(
-        F.lit(model.fitted_rows).cast("bigint").alias("n_train"), (F.col("positives") + F.col("negatives")).alias("n_test"), "auc"
+        F.lit(model.fitted_rows).cast("bigint").alias("n_train"),
+        (F.col("positives") + F.col("negatives")).alias("n_test"),
+        F.when(F.lit(model.classes == 2), F.col("auc")).alias("auc"),
     )

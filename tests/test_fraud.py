@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from helpers import duck
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from tablewise.operators.encoding import fit_encoder
 from tablewise.operators.holdout import fit_holdout
 from tablewise.operators.logistic import fit_logistic
-from tablewise.plans import fraud
+from tablewise.plans import fraud, premises
 from tablewise.workspace import new_work_dir
 
 SPLIT = "('0x' || substr(md5('7:' || CAST(txn_id AS VARCHAR)), 1, 8))::BIGINT % 100"
@@ -252,3 +253,17 @@ def test_scores_by_type_agree_with_brute_force(spark, request, which):
             assert math.isclose(r["auc"], brute_auc([p for p, _ in mine], [y for _, y in mine]), rel_tol=1e-9)
         else:
             assert r["auc"] is None
+
+
+def test_models_of_empty_and_one_class_tables(spark, sf01, tmp_path):
+    for name in ("transfers", "premises_nested"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/none/{name}.parquet")
+    empty = f"{tmp_path}/none"
+    assert [tuple(r) for r in fraud.fraud_model_holdout(spark, empty).collect()] == [(0, 0, None)]
+    assert [tuple(r) for r in fraud.fraud_model_lite(spark, empty).collect()] == [(0, 0, None, None, None, None, None)]
+    assert [tuple(r) for r in premises.premises_closure_model(spark, empty).collect()] == [(0, 0, None)]
+    nested = spark.read.parquet(f"{sf01}/premises_nested.parquet")
+    in_training = F.expr("CAST(conv(substr(md5(concat('7:', fields.id)), 1, 8), 16, 10) AS BIGINT) % 100 < 70")
+    nested.where(~in_training | F.col("fields.closing_date").isNull()).write.parquet(f"{tmp_path}/open/premises_nested.parquet")
+    row = premises.premises_closure_model(spark, f"{tmp_path}/open").first()
+    assert row["n_train"] > 0 and row["n_test"] > 0 and row["auc"] is None
