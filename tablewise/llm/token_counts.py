@@ -1,4 +1,4 @@
-"""Token counts of whole texts: each distinct pre-token is encoded once, then its pieces are summed per document."""
+"""Token counts of whole texts: each distinct pre-token of a task is encoded once, then its pieces are summed per document."""
 
 from __future__ import annotations
 
