@@ -109,3 +109,23 @@ def transfer_balance_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
         F.sum(F.when(off, 1).otherwise(0)).cast("bigint").alias("mismatched"),
         F.sum(F.when(zero, 1).otherwise(0)).cast("bigint").alias("zero_balance"),
     ).withColumn("mismatch_rate", F.col("mismatched") / F.col("transactions"))
+
+
+def fraud_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud by type, day and kind of payee, with every subtotal and the grand total.
+
+    ``(type, day, payee_kind, all_types, all_days, all_kinds, transactions, frauds, fraud_amount)``.
+    The flags tell a subtotal from a null type. Rows are summed per combination first, so
+    only those few sums are repeated for the subtotals.
+    """
+    df = distinct_transfers(spark, tables_dir, [KEY, "type", "ts", "nameDest", "amount", LABEL])
+    fraud = F.col(LABEL) == 1
+    sums = df.groupBy("type", F.to_date("ts").alias("day"), F.substring("nameDest", 1, 1).alias("payee_kind")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(fraud).alias("hits"), F.sum(F.when(fraud, F.col("amount"))).alias("lost")
+    )
+    return sums.cube("type", "day", "payee_kind").agg(
+        *((F.grouping(c) == 1).alias(name) for c, name in (("type", "all_types"), ("day", "all_days"), ("payee_kind", "all_kinds"))),
+        F.sum("rows").alias("transactions"),
+        F.sum("hits").alias("frauds"),
+        F.coalesce(F.sum("lost"), F.lit(0.0)).alias("fraud_amount"),
+    )

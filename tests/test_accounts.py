@@ -7,12 +7,13 @@ import pytest
 from helpers import assert_same_bag, duck
 from pyspark.sql import functions as F
 
-from tablewise.plans import accounts, birth_rates, bookshelf, corpus, measurements, premises, reference
+from tablewise.plans import accounts, birth_rates, bookshelf, corpus, measurements, premises, reference, transfers
 
 JOBS = {
     "payee_hourly_inflow": accounts.payee_hourly_inflow,
     "transfer_cash_outs": accounts.transfer_cash_outs,
     "sender_history_features": accounts.sender_history_features,
+    "fraud_subtotals": transfers.fraud_subtotals,
     "premises_changes": premises.premises_changes,
     "birth_rate_trend": birth_rates.birth_rate_trend,
     "author_bibliography": bookshelf.author_bibliography,
