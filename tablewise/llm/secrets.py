@@ -22,21 +22,24 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}={0,2}"
 """Long tokens with a digit: what encoded keys look like."""
 
 ALPHABETS = {
-    "hex": (r"^[0-9a-f]*[a-f][0-9a-f]*$", "0123456789abcdef"),
-    "upper hex": (r"^[0-9A-F]*[A-F][0-9A-F]*$", "0123456789ABCDEF"),
-    "base32": (r"^[A-Z2-7]*[A-Z][A-Z2-7]*=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    "upper base36": (r"^[0-9A-Z]*[A-Z][0-9A-Z]*=*$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
-    "base36": (r"^[0-9a-z]*[a-z][0-9a-z]*=*$", "0123456789abcdefghijklmnopqrstuvwxyz"),
+    "hex": (r"^[0-9a-f]*[a-f][0-9a-f]*$", "0123456789abcdef", (10, 6)),
+    "upper hex": (r"^[0-9A-F]*[A-F][0-9A-F]*$", "0123456789ABCDEF", (10, 6)),
+    "base32": (r"^[A-Z2-7]*[A-Z][A-Z2-7]*=*$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", (26, 6)),
+    "upper base36": (r"^[0-9A-Z]*[A-Z][0-9A-Z]*=*$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", (10, 26)),
+    "base36": (r"^[0-9a-z]*[a-z][0-9a-z]*=*$", "0123456789abcdefghijklmnopqrstuvwxyz", (10, 26)),
     "base64": (
         r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_-]+=*$",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+        (26, 26, 12),
     ),
 }
-"""The encodings a token may be in, narrowest first: its shape and its symbols in order of value."""
+"""The encodings a token may be in, narrowest first: its shape, its symbols in order of value, and
+how many of them are of one kind: capitals, small letters, or digits and signs."""
 
-FALSE_DISMISSALS = 0.01
-"""Expected share of truly random tokens among those dismissed as not random."""
-CELLS = 8
+WRONG_REPORTS = 0.05
+"""Accepted share of tokens among the reported ones that are not random."""
+STRICTEST, MILDEST = 17, 30
+"""Tokens at a probability of 0.02 (10 ** -1.7) or more are never dismissed, those at 0.001 or less always."""
 SPAN = "struct<start:int,rank:int,kind:string,end:int>"
 
 
@@ -69,23 +72,31 @@ def total(items: Column, of: Callable[[Column], Column]) -> Column:
     return F.aggregate(items, F.lit(0.0), lambda s, x: s + of(x).cast("double"))
 
 
-def hits(values: Column, cell: int, size: int) -> Column:
-    """How many values fall into one of ``CELLS`` equal parts of the alphabet."""
-    return F.size(F.filter(values, lambda v: F.floor(v * CELLS / size) == cell))
+def randomness_scores(values: Column, kinds: tuple[int, ...]) -> list[Column]:
+    """Scores of three tests of symbol values; standard normal if the values are random.
 
+    ``kinds`` are the sizes of the alphabet's kinds of symbols, in order of value. Names in
+    program code have too many small letters, and too few changes between kinds.
+    """
+    size, n, free = sum(kinds), F.size(values), len(kinds) - 1
+    ends = [sum(kinds[: k + 1]) for k in range(len(kinds))]
+    shares = [k / size for k in kinds]
+
+    def kind(value: Column) -> Column:
+        return sum(((value >= end).cast("int") for end in ends[:-1]), F.lit(0))
+
+    def of_kind(k: int) -> Column:
+        return F.size(F.filter(values, lambda v: kind(v) == k))
 
-def randomness_scores(values: Column, size: int) -> list[Column]:
-    """Scores of three tests of symbol values below ``size``; standard normal if they are random."""
-    n = F.size(values)
     pairs = F.arrays_zip(F.slice(values, F.lit(1), n - 1).alias("a"), F.slice(values, F.lit(2), n - 1).alias("b"))
 
-    # Uniform alphabet: chi-squared over equal cells, made normal by its cube root.
-    free, expected = CELLS - 1, n / CELLS
-    chi = sum((F.pow(hits(values, c, size) - expected, 2) / expected for c in range(CELLS)), F.lit(0.0))
+    # Uniform alphabet: chi-squared over the kinds of symbols, made normal by its cube root.
+    chi = sum((F.pow(of_kind(k) - n * share, 2) / (n * share) for k, share in enumerate(shares)), F.lit(0.0))
     uniform = (F.pow(chi / free, 1 / 3) - (1 - 2 / (9 * free))) / math.sqrt(2 / (9 * free))
-    # Runs: changes between the lower and the upper half of the alphabet.
-    changes = total(pairs, lambda p: (p["a"] < size / 2) != (p["b"] < size / 2))
-    runs = (changes - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+    # Runs: changes from one kind of symbol to another.
+    same, thrice = sum(s**2 for s in shares), sum(s**3 for s in shares)
+    changes = total(pairs, lambda p: kind(p["a"]) != kind(p["b"]))
+    runs = (changes - (n - 1) * (1 - same)) / F.sqrt((n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same**2))
     # Serial correlation of neighbouring values.
     middle, variance = (size - 1) / 2, (size * size - 1) / 12
     serial = total(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle)) / (F.sqrt(n - 1) * variance)
@@ -105,11 +116,11 @@ def values_in(symbols: str, token: Column) -> Column:
     return F.transform(F.split(token, ""), lambda c: F.position(c, F.lit(symbols)) - 1)
 
 
-def odds_in(symbols: str, token: Column) -> Column:
+def odds_in(symbols: str, kinds: tuple[int, ...], token: Column) -> Column:
     """Probability that random data in this alphabet looks at least as irregular as the token."""
 
     def of_values(values: Column) -> Column:
-        return let(total(F.array(*randomness_scores(values, len(symbols))), lambda z: z * z), chance)
+        return let(total(F.array(*randomness_scores(values, kinds)), lambda z: z * z), chance)
 
     return let(values_in(symbols, token), of_values)
 
@@ -123,9 +134,9 @@ def test_tokens(text: Column, rank: int) -> Column:
 
     def judged(span: Column, token: Column) -> Column:
         odds = F.lit(None).cast("double")
-        for shape, symbols in reversed(ALPHABETS.values()):
+        for shape, symbols, kinds in reversed(ALPHABETS.values()):
             plain = F.translate(F.rtrim(token, F.lit("=")), "-_", "+/")
-            odds = F.when(token.rlike(shape), odds_in(symbols, plain)).otherwise(odds)
+            odds = F.when(token.rlike(shape), odds_in(symbols, kinds, plain)).otherwise(odds)
         return F.struct(span.alias("span"), F.floor(F.log2(F.char_length(token)) * 2).cast("int").alias("size"), odds.alias("odds"))
 
     return F.filter(F.transform(spans, tested), lambda t: t["odds"].isNotNull())
@@ -134,23 +145,28 @@ def test_tokens(text: Column, rank: int) -> Column:
 def dismissal_levels(tokens: DataFrame) -> dict[int, int]:
     """Per length class, the tenfold -log10 probability from which tokens count as not random.
 
-    Benjamini and Hochberg's rule on a histogram: of ``m`` tokens of a class, those up to
-    probability ``p`` are dismissed for the largest ``p`` with at least ``m * p / q`` of them.
-    Classes keep short tokens, which prove little, apart from long ones. The driver gets at
-    most 301 counts per class.
+    Random tokens have evenly spread probabilities, and others hardly ever one above a half.
+    So twice the tokens above a half are the random ones, and what is reported beyond those
+    is wrong. The mildest level with at most ``WRONG_REPORTS`` of such tokens counts, else the
+    strictest. Classes keep short tokens, which prove little, apart from long ones. The driver
+    gets at most 31 counts per class.
     """
-    level = F.least(F.lit(300), F.floor(-10 * F.log10(F.greatest("odds", F.lit(1e-40))))).cast("int")
+    level = F.least(F.lit(MILDEST), F.floor(-10 * F.log10(F.greatest("odds", F.lit(1e-40))))).cast("int")
     counts: dict[int, dict[int, int]] = {}
     for r in tokens.groupBy("size", level.alias("level")).count().collect():
         counts.setdefault(r["size"], {})[r["level"]] = r["count"]
-    levels = {}
-    for size, by_level in counts.items():
-        all_, seen = sum(by_level.values()), 0
-        for level_ in sorted(by_level, reverse=True):
-            seen += by_level[level_]
-            if 10 ** (-level_ / 10) <= FALSE_DISMISSALS * seen / all_:
-                levels[size] = level_
-    return levels
+
+    def below(by_level: dict[int, int], end: int) -> int:
+        return sum(n for level_, n in by_level.items() if level_ < end)
+
+    def fits(by_level: dict[int, int], end: int) -> bool:
+        reported, random = below(by_level, end), 2 * below(by_level, 3)  # 10 ** -0.3 is a half
+        return reported - random * (1 - 10 ** (-end / 10)) <= WRONG_REPORTS * reported
+
+    return {
+        size: next((end for end in range(MILDEST, STRICTEST, -1) if fits(by_level, end)), STRICTEST)
+        for size, by_level in counts.items()
+    }
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,8 +174,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Returns ``id_col``, n_assign, n_access and n_hex (matches of the known shapes),
     base_spans (those matches) and spans (with kind ``random`` added: long tokens outside
-    them that no randomness test can tell from random data of their encoding). Spans are
-    ordered by start, then kind. Null texts count as empty; repeated rows are all kept.
+    them that the randomness tests cannot tell from random data of their encoding). Spans are
+    ordered by start, then kind. Null texts count as empty, repeated rows are all kept, and an
+    empty table gives no rows. Long texts are read whole by one task each.
     """
     text = text_or_empty(text_col)
     base = [find_shape(text, *SHAPES[kind], rank, kind) for rank, kind in enumerate(SHAPES)]
