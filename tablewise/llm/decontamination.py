@@ -67,17 +67,17 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def close_prints(windows: DataFrame, items: DataFrame) -> DataFrame:
-    """All pairs of a window and an item whose fingerprints are at most ``RADIUS`` bits apart.
+    """All pairs of a window and an item of one ``length`` whose fingerprints are at most ``RADIUS`` bits apart.
 
     Every item is listed under its blocks and their near variants; a window looks up its
     own blocks. The index has thousands of rows per item, so it is merged and never held in
-    memory. Both tables have a column ``print``; the others of ``windows`` and ``items``
-    form the pairs.
+    memory. Both tables have the columns ``print`` and ``length``, the words of the item that
+    the window was cut for; the others form the pairs.
     """
     index = items.withColumnRenamed("print", "item_print").select("*", F.posexplode(blocks_of(F.col("item_print"))).alias("block", "bits"))
     index = index.withColumn("change", F.explode(F.array(*map(F.lit, NEAR))))
     index = index.withColumn("bits", F.col("bits").bitwiseXOR(F.col("change"))).drop("change")
-    looked_up = windows.select("*", F.posexplode(blocks_of(F.col("print"))).alias("block", "bits")).join(index.hint("merge"), ["block", "bits"])
+    looked_up = windows.select("*", F.posexplode(blocks_of(F.col("print"))).alias("block", "bits")).join(index.hint("merge"), ["length", "block", "bits"])
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     return looked_up.filter(near).drop("block", "bits", "print", "item_print").distinct()
 
@@ -93,13 +93,17 @@ def find_passages(
     is missed in the rare case that its fingerprint is more than ``RADIUS`` bits away. Windows are cut where a document
     and the benchmark share a shingle, as every such passage must; the fingerprints then
     find the items. Null and empty texts, and those of fewer than ``WORDS`` words, match
-    nothing. Repeated rows give their matches once.
+    nothing. Repeated rows give their matches once, and an item id with several texts stands for
+    each of them. Without documents or items there are no rows.
     """
     text, key = F.col(text_col), F.col(item_col)
-    item_rows = shingle_rows(benchmark.filter(text.isNotNull()).select(key.alias("_item"), words_of(F.trim(text)).alias("_words")), "_words")
-    anchors = item_rows.select("shingle", F.col("at").alias("offset"), F.size("_words").alias("length")).distinct()
+    item_words = benchmark.filter(text.isNotNull()).select(key.alias("_item"), words_of(F.trim(text)).alias("_words")).distinct()
+    item_rows = shingle_rows(item_words.withColumns({"_text": F.xxhash64("_words"), "length": F.size("_words")}), "_words")
+    anchors = item_rows.select("shingle", F.col("at").alias("offset"), "length").distinct()
     items = stored(
-        item_rows.groupBy("_item").agg(F.collect_list("shingle").alias("item_shingles")).withColumn("print", fingerprint(F.col("item_shingles"))),
+        item_rows.groupBy("_item", "_text", "length")
+        .agg(F.collect_list("shingle").alias("item_shingles"))
+        .withColumn("print", fingerprint(F.col("item_shingles"))),
         "benchmark-items",
     )
 
@@ -109,20 +113,21 @@ def find_passages(
     windows = stored(
         shingle_rows(cut, "_words")
         .join(broadcast_up_to(anchors, ANCHORS), "shingle")
-        .select("_doc", start.alias("start"), window.alias("window"))
+        .select("_doc", start.alias("start"), "length", window.alias("window"))
         .distinct(),
         "benchmark-windows",
     )
-    window_rows = shingle_rows(windows.select("window").distinct().withColumn("_words", F.split("window", " ")), "_words")
+    window_rows = shingle_rows(windows.select("window", "length").distinct().withColumn("_words", F.split("window", " ")), "_words")
     texts = stored(
-        window_rows.groupBy("window").agg(F.collect_list("shingle").alias("shingles")).withColumn("print", fingerprint(F.col("shingles"))),
+        window_rows.groupBy("window", "length").agg(F.collect_list("shingle").alias("shingles")).withColumn("print", fingerprint(F.col("shingles"))),
         "window-prints",
     )
     pairs = (
-        close_prints(texts.select("window", "print"), items.select("_item", "print"))
-        .join(texts.select("window", "shingles"), "window")
-        .join(items.select("_item", "item_shingles"), "_item")
+        close_prints(texts.select("window", "length", "print"), items.select("_item", "_text", "length", "print"))
+        .join(texts.select("window", "length", "shingles"), ["window", "length"])
+        .join(items.select("_item", "_text", "item_shingles"), ["_item", "_text"])
         .withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles")))
         .filter(F.col("similarity") >= SIMILARITY)
     )
-    return windows.join(pairs, "window").select(F.col("_doc").alias(id_col), F.col("_item").alias(item_col), "start", "similarity")
+    found = windows.join(pairs, ["window", "length"]).groupBy("_doc", "_item", "start").agg(F.max("similarity").alias("similarity"))
+    return found.select(F.col("_doc").alias(id_col), F.col("_item").alias(item_col), "start", "similarity")
