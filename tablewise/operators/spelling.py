@@ -1,4 +1,4 @@
-"""Pairs of texts that differ by at most two edits, found without comparing all pairs."""
+"""Pairs of texts that differ by one or two edits, found without comparing all pairs."""
 
 from __future__ import annotations
 
@@ -37,3 +37,22 @@ def close_spellings(texts: DataFrame, group: str, text: str) -> DataFrame:
     looked_up = looked_up.select("g", "b", "n", "p.piece", F.substr("b", F.col("p.start") + F.col("moved"), F.col("p.size")).alias("part"))
     near = F.levenshtein("a", "b", EDITS) >= 0  # -1 beyond the limit
     return listed.join(looked_up.distinct(), ["g", "n", "piece", "part"]).where("a <> b").select("a", "b").distinct().where(near)
+
+
+def one_edit_apart(left: DataFrame, right: DataFrame, text: str) -> DataFrame:
+    """Pairs (a, b) of texts of two tables that one inserted, deleted or replaced character turns into each other.
+
+    Two such texts become equal when each loses at most one character. So every text is
+    listed under itself and under itself without each of its characters, as hashes.
+    """
+
+    def listed(df: DataFrame, name: str) -> DataFrame:
+        t = F.col(text)
+        places = F.sequence(F.lit(0), F.char_length(t))  # 0 leaves the text as it is
+        without = F.transform(
+            places, lambda i: F.xxhash64(F.when(i == 0, t).otherwise(F.concat(F.substr(t, F.lit(1), F.greatest(i - 1, F.lit(0))), F.substr(t, i + 1))))
+        )
+        return df.select(t.alias(name), F.explode(F.array_distinct(without)).alias("key"))
+
+    pairs = listed(left, "a").join(listed(right, "b"), "key").select("a", "b").distinct()
+    return pairs.where(F.levenshtein("a", "b", 1) == 1)

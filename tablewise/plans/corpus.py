@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tablewise.functions.text import tokens
 from tablewise.operators.profile import filter_contains, top_k, word_count
+from tablewise.operators.spelling import one_edit_apart
 from tablewise.tables import read_table
+from tablewise.workspace import stored
 
 
 def corpus_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +43,22 @@ def word_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     spread = held.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
     weight = F.col("occurrences") * F.log(F.lit(float(files)) / F.col("files"))
     return held.join(spread, "word").select("word", "file_name", "occurrences", "first_line", weight.alias("weight"))
+
+
+def word_suggestions(spark: SparkSession, tables_dir: str, times: int = 100, shortest: int = 5) -> DataFrame:
+    """Rare words that are probably misspelt frequent ones: ``(word, occurrences, suggestion, suggestion_occurrences)``.
+
+    Words are runs of letters in lower case. A suggestion is one edit away and at least
+    ``times`` as frequent; the most frequent one counts.
+    """
+    words = F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0))
+    counts = read_table(spark, tables_dir, "corpus_lines").select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored(counts.where(F.char_length("word") >= shortest), "letter-words")
+    frequent = counts.where(F.col("n") >= times)
+    rare = counts.where(F.col("n") * times <= (counts.agg(F.max("n")).first()[0] or 0))
+    pairs = one_edit_apart(rare.select("word"), frequent.select("word"), "word")
+    near = pairs.join(rare.toDF("a", "n"), "a").join(frequent.toDF("b", "m"), "b").where(F.col("m") >= F.col("n") * times)
+    best = near.groupBy("a", "n").agg(F.min(F.struct(-F.col("m"), "b")).alias("best"))
+    return best.select(
+        F.col("a").alias("word"), F.col("n").alias("occurrences"), F.col("best.b").alias("suggestion"), (-F.col("best.col1")).alias("suggestion_occurrences")
+    )

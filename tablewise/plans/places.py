@@ -1,4 +1,4 @@
-"""One place, many registry rows: premises described in different spellings."""
+"""Where premises are: rows that describe one place in different spellings, and nearest neighbours."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewise.operators.components import smallest_reachable
+from tablewise.operators.nearest import nearest
 from tablewise.operators.spelling import close_spellings
+from tablewise.plans.premises import premises_current
 from tablewise.tables import read_table
 from tablewise.workspace import stored
 
@@ -41,3 +43,20 @@ def premises_same_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = stored(texts.join(found, "first", "left").select("text", "rows", F.coalesce("component", "first").alias("place")), "places")
     sizes = placed.groupBy("place").agg(F.sum("rows").alias("records"), F.count(F.lit(1)).alias("spellings"))
     return rows.join(placed.select("text", "place"), "text").join(sizes, "place").select("record", "place", "records", "spellings")
+
+
+def premises_nearest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three nearest premises of the same type for every premise: ``(premise, rank, neighbour, distance_km)``.
+
+    Both counties count together. Premises without a type or coordinates take no part.
+    """
+    flat = read_table(spark, tables_dir, "premises_flat").select(
+        F.concat(F.lit("Wake_"), F.col("OBJECTID").cast("string")).alias("name"),
+        F.col("FACILITYTYPE").alias("kind"), F.col("Y").alias("latitude"), F.col("X").alias("longitude"),
+    )
+    nested = premises_current(spark, tables_dir).select(
+        F.concat(F.lit("Durham_"), F.col("datasetId")).alias("name"),
+        F.col("type").alias("kind"), F.col("geoX").alias("latitude"), F.col("geoY").alias("longitude"),
+    )
+    located = flat.unionByName(nested).dropna()  # dropna also drops NaN coordinates
+    return nearest(located, 3).withColumnRenamed("name", "premise")

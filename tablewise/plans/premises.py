@@ -219,6 +219,24 @@ def premises_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def premises_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long premises of each type stay in business: ``(type, days, at_risk, closed, surviving)``.
+
+    The Kaplan-Meier estimate: a premise that is still open counts as at risk until it was
+    last seen. Premises are summed per type and life first, so the windows hold days.
+    """
+    nested = read_table(spark, tables_dir, "premises_nested")
+    seen = nested.groupBy(F.col("fields.id").alias("datasetId")).agg(F.to_date(F.max("record_timestamp")).alias("seen"))
+    lives = premises_current(spark, tables_dir).join(seen, "datasetId").select(
+        "type", F.datediff(F.coalesce("dateEnd", "seen"), "dateStart").alias("days"), F.col("dateEnd").isNotNull().alias("ended")
+    )
+    counts = lives.where("days >= 0").groupBy("type", "days").agg(F.count(F.lit(1)).alias("premises"), F.count_if("ended").alias("closed"))
+    longer = Window.partitionBy("type").orderBy(F.desc("days"))
+    closings = counts.withColumn("at_risk", F.sum("premises").over(longer)).where("closed > 0")
+    surviving = F.product(1 - F.col("closed") / F.col("at_risk")).over(Window.partitionBy("type").orderBy("days"))
+    return closings.select("type", "days", "at_risk", "closed", surviving.alias("surviving"))
+
+
 def premises_closure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well type, city and location tell closed premises: ``(n_train, n_test, auc)`` held out.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewise.operators.correlation import pearson_matrix, spearman_matrix
@@ -10,9 +10,13 @@ from tablewise.operators.profile import top_k
 from tablewise.plans.fraud import KEY, LABEL, distinct_transfers
 from tablewise.plans.reference import pearson_sql, spearman_sql
 from tablewise.tables import read_table
+from tablewise.workspace import stored
 
 MONEY_COLUMNS = ["amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest"]
 
+SKETCH_SIZE = 2000
+"""Parameter k of the quantile sketches; their rank error is then about 0.0015."""
+
 _COMPLETE_MONEY_ROWS = (
     "SELECT DISTINCT txn_id, " + ", ".join(MONEY_COLUMNS) + " FROM transfers WHERE "
     + " AND ".join(f"{c} IS NOT NULL" for c in MONEY_COLUMNS)
@@ -129,3 +133,41 @@ def fraud_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("hits").alias("frauds"),
         F.coalesce(F.sum("lost"), F.lit(0.0)).alias("fraud_amount"),
     )
+
+
+def amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount quantiles of the last 1, 7 and 28 days before each day's end, from stored daily summaries.
+
+    ``(last_day, days, quantile, transactions, amount)``. Each day is reduced to a sketch of a
+    few KB. A range merges the sketches of its days, so the transactions are read once.
+    """
+    df = distinct_transfers(spark, tables_dir, [KEY, "ts", "amount"]).where("amount IS NOT NULL")
+    daily = df.groupBy(F.to_date("ts").alias("day")).agg(F.kll_sketch_agg_double("amount", SKETCH_SIZE).alias("sketch"), F.count(F.lit(1)).alias("n"))
+    daily = stored(daily, "daily-amounts")
+    ranges = daily.select("*", F.explode(F.array(*map(F.lit, (1, 7, 28)))).alias("days"))
+    ranges = ranges.select("sketch", "n", "days", F.explode(F.sequence("day", F.date_add("day", F.col("days") - 1))).alias("last_day"))
+    merged = ranges.join(daily.select(F.col("day").alias("last_day")), "last_day", "left_semi").groupBy("last_day", "days").agg(
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"), F.sum("n").alias("transactions")
+    )
+    asked = F.array(*map(F.lit, (0.5, 0.9, 0.99)))
+    answers = F.arrays_zip(asked.alias("quantile"), F.kll_sketch_get_quantile_double("sketch", asked).alias("amount"))
+    return merged.select("last_day", "days", "transactions", F.inline(answers)).select("last_day", "days", "quantile", "transactions", "amount")
+
+
+def review_sample(spark: SparkSession, tables_dir: str, size: int = 500, seed: int = 7) -> DataFrame:
+    """Transactions to check by hand, larger amounts likelier: ``(txn_id, amount, isFraud, weight, loss_estimate)``.
+
+    Priority sampling: the ``size`` highest amounts over a keyed random number are drawn. Each
+    stands for the larger of its amount and the first priority not drawn, which makes the sum
+    over fraudulent ones an unbiased estimate of the whole loss.
+    """
+    df = distinct_transfers(spark, tables_dir, [KEY, "amount", LABEL]).where("amount > 0 AND NOT isnan(amount)")
+    digits = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(KEY).cast("string")).cast("binary")), 9, 8)
+    chance = (F.conv(digits, 16, 10).cast("long") + 1) / F.lit(2.0**32)
+    top = df.withColumn("priority", F.col("amount") / chance).orderBy(F.desc("priority"), KEY).limit(size + 1)
+    ranked = top.withColumn("place", F.row_number().over(Window.orderBy(F.desc("priority"), KEY)))
+    everyone = Window.partitionBy()  # the drawn rows only
+    least = F.coalesce(F.max(F.when(F.col("place") > size, F.col("priority"))).over(everyone), F.lit(0.0))
+    drawn = ranked.withColumn("weight", F.greatest("amount", least)).where(F.col("place") <= size)
+    loss = F.coalesce(F.sum(F.when(F.col(LABEL) == 1, F.col("weight"))).over(everyone), F.lit(0.0))
+    return drawn.select(KEY, "amount", LABEL, "weight", loss.alias("loss_estimate"))

@@ -13,6 +13,10 @@ JOBS = {
     "payee_hourly_inflow": accounts.payee_hourly_inflow,
     "transfer_cash_outs": accounts.transfer_cash_outs,
     "sender_history_features": accounts.sender_history_features,
+    "sender_sessions": accounts.sender_sessions,
+    "daily_account_balances": accounts.daily_account_balances,
+    "premises_survival": premises.premises_survival,
+    "review_sample": transfers.review_sample,
     "fraud_subtotals": transfers.fraud_subtotals,
     "premises_changes": premises.premises_changes,
     "birth_rate_trend": birth_rates.birth_rate_trend,
