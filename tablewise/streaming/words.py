@@ -21,10 +21,12 @@ def start_word_count(
 ) -> StreamingQuery:
     """Count tokens of every new line; each file is read once, tracked in the checkpoint.
 
+    Files may arrive one by one or as whole folders, moved into ``source_dir`` at once.
+
     State is one count per distinct token, so it grows with the vocabulary rather
     than with the input.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(source_dir)

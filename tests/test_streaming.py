@@ -107,3 +107,11 @@ def test_repeated_batch_lands_once_whatever_a_stop_left_behind(spark):
     assert sorted(r["txn_id"] for r in ts.ingested_transfers(spark, batch.target_dir, schema).collect()) == [1, 2]
     assert [r["transactions"] for r in ts.hourly_totals(spark, batch.hourly_dir).collect()] == [2]
     assert sorted(r["txn_id"] for r in ts.transfer_scores(spark, batch.scores_dir).collect()) == [1, 2]
+
+
+def test_word_count_reads_folders_that_arrive_whole(spark):
+    work = new_work_dir(spark, "word-folders")
+    for i, line in enumerate(["a b a", "b c"]):
+        spark.createDataFrame([(line, f"f{i}")], "value string, k string").write.partitionBy("k").text(f"{work}/in/arrival{i}")
+        words.start_word_count(spark, f"{work}/in", f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    assert {tuple(r) for r in words.word_totals(spark, f"{work}/counts").collect()} == {("a", 2), ("b", 2), ("c", 1)}
