@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewise.llm.common import broadcast_up_to
 from tablewise.llm.decontamination import find_passages
 from tablewise.llm.language import LETTER, UNKNOWN, identify_languages, learn_languages
-from tablewise.llm.near_texts import near_duplicates
+from tablewise.llm.near_texts import BROADCAST_ROWS, near_duplicates
 from tablewise.llm.packing import pack_batches
 from tablewise.llm.private import replace_private
 from tablewise.llm.queries import PSEUDONYM_KEY, vocabulary_path
@@ -38,14 +39,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """Keep one document of each group of near-duplicates, and one row of those that share an id.
 
     Of such rows, the one with the smallest text stays. Null and empty texts are no
-    duplicates of each other. An empty table stays empty.
+    duplicates of each other. An empty table stays empty. The search misses no near-duplicates.
+    Texts stay where they are, unless the ids to drop are too many to send to every task.
     """
-    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    repeated = broadcast_up_to(docs.groupBy("doc_id").count().filter("count > 1").select("doc_id"), BROADCAST_ROWS)
     rest = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
     one = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("text", *rest)).alias("row"))
     single = docs.join(repeated, "doc_id", "left_anti").unionByName(one.select("doc_id", "row.*"))
-    dropped = near_duplicates(docs).filter(~F.col("kept")).select("doc_id")
-    return single.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    dropped = stored(near_duplicates(docs).filter(~F.col("kept")).select("doc_id"), "near-duplicates")
+    return single.join(broadcast_up_to(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,3 +39,11 @@ def test_foreign_texts_and_repeated_rows_go(spark, sf01):
     kept = corpus_pipeline.without_near_duplicates(spark, twice, sf01)
     assert kept.count() == kept.select("doc_id").distinct().count() == few.join(kept, "doc_id", "left_semi").count()
     assert kept.count() >= corpus_pipeline.without_near_duplicates(spark, few, sf01).count() > 0
+
+
+def test_one_document_stays_of_each_chain_of_near_copies(spark, sf01):
+    # Invented texts: every text differs from the one before in one word, so that only neighbours are alike.
+    texts = [" ".join(f"w{max(k, at)}" if at % 8 == 0 and at < 8 * k else f"w{at}" for at in range(120)) for k in range(12)]
+    docs = spark.createDataFrame([*enumerate([*texts, "another text of its own words", "", None])], "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, sf01)
+    assert sorted(r["doc_id"] for r in kept.select("doc_id").collect()) == [0, 12, 13, 14]
