@@ -8,8 +8,8 @@ handled by :class:`TransferBatch` inside ``foreachBatch``:
    table are removed with an anti-join. The target is partitioned by event date and
    only the date folders present in the batch are listed and read, so the check
    touches the days a batch can collide with rather than the whole table;
-3. the new rows are appended to the target and, optionally, summarised into hourly
-   deltas and scored with a fixed model.
+3. the new rows are appended to the target, those of a date together in few files, and,
+   optionally, summarised into hourly deltas and scored with a fixed model.
 
 Nothing is dropped for being late: a transaction arriving days after its event time is
 compared with the target like any other, so the result does not depend on the order of
@@ -20,6 +20,7 @@ the batch's own rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -36,6 +37,8 @@ from tablewise.sources.files import read_batches, write_batch_once
 CORRUPT = "_corrupt_record"
 KEY = "txn_id"
 EVENT_TIME = "ts"
+ROWS_PER_FILE = 500_000
+"""Rows of one event date (about) that a batch writes to one file of the target table."""
 
 
 def _trigger(available_now: bool, interval: str | None) -> dict:
@@ -112,13 +115,14 @@ class TransferBatch:
             bad = batch.where(F.col(CORRUPT).isNotNull())
             write_batch_once(bad, self.quarantine_dir, batch_id)
 
-            good = batch.where(F.col(CORRUPT).isNull()).select(*self.columns).dropDuplicates([KEY])
-            good = good.withColumn("ts_date", F.to_date(EVENT_TIME))
-            dates = [r[0] for r in good.select("ts_date").distinct().collect()]
-            new = good.join(self._seen(spark, batch_id, dates), KEY, "left_anti")
+            good = batch.where(F.col(CORRUPT).isNull()).select(*self.columns).withColumn("ts_date", F.to_date(EVENT_TIME))
+            dates = dict(good.groupBy("ts_date").agg(F.count(F.lit(1))).collect())
+            new = good.dropDuplicates([KEY]).join(self._seen(spark, batch_id, list(dates)), KEY, "left_anti")
             new = new.persist()
             try:
-                write_batch_once(new, self.target_dir, batch_id, ["ts_date"])
+                files = math.ceil(max(dates.values(), default=1) / ROWS_PER_FILE)
+                by_date = new.repartition("ts_date", F.pmod(F.xxhash64(KEY), F.lit(files)))
+                write_batch_once(by_date, self.target_dir, batch_id, ["ts_date"])
                 if self.hourly_dir:
                     write_batch_once(hourly_deltas(new), self.hourly_dir, batch_id)
                 if self.scores_dir and self.model:

@@ -115,3 +115,13 @@ def test_word_count_reads_folders_that_arrive_whole(spark):
         spark.createDataFrame([(line, f"f{i}")], "value string, k string").write.partitionBy("k").text(f"{work}/in/arrival{i}")
         words.start_word_count(spark, f"{work}/in", f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     assert {tuple(r) for r in words.word_totals(spark, f"{work}/counts").collect()} == {("a", 2), ("b", 2), ("c", 1)}
+
+
+def test_rows_of_a_date_land_in_one_file_per_batch(spark):
+    schema = spark.createDataFrame([], DDL).schema
+    batch = ts.TransferBatch(schema, *[new_work_dir(spark, f"few-files-{name}") for name in ("target", "bad")])
+    rows = [(i, T0 + dt.timedelta(days=i % 3), "A", 1.0, 0) for i in range(300)]
+    batch(spark.createDataFrame(rows, DDL).withColumn(ts.CORRUPT, F.lit(None).cast("string")), 0)
+    stored = ts.ingested_transfers(spark, batch.target_dir, schema)
+    assert stored.count() == 300
+    assert stored.select(F.input_file_name()).distinct().count() == 3
