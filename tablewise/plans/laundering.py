@@ -15,7 +15,11 @@ PASSED_ON = 0.5
 """Share of its tainted money that an account passes on."""
 LEAST_TAINT = 0.01
 SETTLED = 1e-9
-"""The spreading of taint stops when no more than this amount is still moving."""
+"""The spreading of taint stops when this share of an account's taint, or this amount in all, no longer changes."""
+STEPS = 5
+"""Steps of spreading taint between two looks at what they changed."""
+IN_PLACE = 2_000_000
+"""Pairs of accounts from which on the payments between them are dealt once for all steps."""
 
 
 def payments_between_active_accounts(payments: DataFrame, rounds: int = 2) -> DataFrame:
@@ -83,9 +87,10 @@ def account_taint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraudulent money that reached each account, directly or passed on: ``(account, received, taint)``.
 
     An account passes on half of its taint, split over its honest payments by amount. Payments
-    are first summed per pair of accounts. What is still moving halves with every step, and
-    only accounts that both receive and send take part in the steps; those that just receive
-    get their share at the end. Accounts under a taint of 0.01 are left out.
+    are first summed per pair of accounts. Only accounts that both receive and send take part
+    in the steps; those that just receive get their share at the end. If there are many payments
+    between them, they are dealt by sender once and stay in place: a step only moves the sums per payee.
+    Accounts under a taint of 0.01 are left out.
     """
     df = distinct_transfers(spark, tables_dir, [KEY, "nameOrig", "nameDest", "amount", LABEL]).where("amount > 0")
     received = df.where(F.col(LABEL) == 1).groupBy(F.col("nameDest").alias("account")).agg(F.sum("amount").alias("received"))
@@ -97,21 +102,27 @@ def account_taint(spark: SparkSession, tables_dir: str) -> DataFrame:
         "payment-shares",
     )
     senders = stored(shares.select("account").distinct(), "senders")
-    between = stored(shares.join(senders.withColumnRenamed("account", "to"), "to", "left_semi"), "shares-between-senders")
+    payees = shares.select(F.col("to").alias("account")).unionByName(received.select("account")).distinct()
+    between = shares.join(senders.withColumnRenamed("account", "to"), "to", "left_semi").join(payees, "account", "left_semi")
+    between = stored(between, "shares-between-senders")
+    if between.count() > IN_PLACE:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        between = between.repartition(tasks, "account").sortWithinPartitions("account").persist()
 
     def passed(amounts: DataFrame, along: DataFrame) -> DataFrame:
-        moved = along.join(amounts, "account").select(F.col("to").alias("account"), (F.col("share") * F.col("taint")).alias("taint"))
-        return moved.groupBy("account").agg(F.sum("taint").alias("taint"))
-
-    moving = stored(received.join(senders, "account", "left_semi").select("account", F.col("received").alias("taint")), "moving-taint")
-    of_senders = [moving]
-    while (moving.agg(F.sum("taint")).first()[0] or 0.0) > SETTLED:
-        moving = stored(passed(moving, between), "moving-taint")
-        of_senders.append(moving)
-    total = of_senders[0]
-    for more in of_senders[1:]:
-        total = total.unionByName(more)
-    total = stored(total.groupBy("account").agg(F.sum("taint").alias("taint")), "taint-of-senders")
+        return along.join(amounts, "account").select(F.col("to").alias("account"), (F.col("share") * F.col("taint")).alias("taint"))
+
+    start = stored(received.join(senders, "account", "left_semi").select("account", F.col("received").alias("taint")), "taint-of-senders")
+    total, change = start, 1.0
+    while change > SETTLED:
+        before = total.withColumnRenamed("taint", "before")
+        for _ in range(STEPS):
+            total = passed(total, between).unionByName(start).groupBy("account").agg(F.sum("taint").alias("taint"))
+        total = stored(total, "taint-of-senders")
+        more = F.col("taint") - F.coalesce("before", F.lit(0.0))
+        moving = total.join(before, "account", "left").where(more > SETTLED * F.col("taint"))
+        change = moving.agg(F.sum(more)).first()[0] or 0.0
+    between.unpersist()
     reached = received.withColumn("taint", F.col("received")).unionByName(passed(total, shares).withColumn("received", F.lit(0.0)))
     reached = reached.groupBy("account").agg(F.sum("received").alias("received"), F.sum("taint").alias("taint"))
     return reached.where(F.col("taint") >= LEAST_TAINT)

@@ -108,3 +108,16 @@ def test_same_places_equal_all_pairs(spark, request, which):
             place |= {r: (min(records), len(records), len(group)) for r in records}
     got = {r["record"]: tuple(r)[1:] for r in places.premises_same_place(spark, tables).collect()}
     assert got == place
+
+
+@pytest.mark.parametrize("in_place", [0, 1_000])
+def test_taint_settles_with_few_tables_written(spark, monkeypatch, tmp_path, in_place):
+    rows = [(1, "x", "a", 1e9, 1), (2, "a", "b", 10.0, 0), (3, "b", "a", 5.0, 0), (4, "b", "c", 5.0, 0)]
+    spark.createDataFrame(rows, "txn_id long, nameOrig string, nameDest string, amount double, isFraud int").write.parquet(f"{tmp_path}/transfers.parquet")
+    written = []
+    write = laundering.stored
+    monkeypatch.setattr(laundering, "stored", lambda df, label: written.append(label) or write(df, label))
+    monkeypatch.setattr(laundering, "IN_PLACE", in_place)
+    got = {r["account"]: r["taint"] / 1e9 for r in laundering.account_taint(spark, str(tmp_path)).collect()}
+    assert got == {"a": pytest.approx(8 / 7, rel=1e-8), "b": pytest.approx(4 / 7, rel=1e-8), "c": pytest.approx(1 / 7, rel=1e-8)}
+    assert len(written) < 20
