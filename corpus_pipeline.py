@@ -51,9 +51,12 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item; null and empty texts contain none."""
-    leaks = find_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop the documents that contain a benchmark item; null and empty texts contain none.
+
+    Texts stay where they are, unless the ids to drop are too many to send to every task.
+    """
+    leaks = stored(find_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "benchmark-leaks")
+    return docs.join(broadcast_up_to(leaks, BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
