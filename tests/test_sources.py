@@ -17,6 +17,7 @@ from tablewise.sources.csv import (
     store_schema,
     write_delimited,
 )
+from tablewise.sources import text
 from tablewise.sources.catalog import table_location
 from tablewise.sources.json import read_json_records, write_json_records
 from tablewise.sources.text import read_text_lines
@@ -95,6 +96,19 @@ def test_nested_json_flatten_edge_records(spark):
     assert flat[1]["dateEnd"] == dt.date(2019, 1, 1) and flat[0]["zip"] == "27702-3898"
 
 
+def test_many_small_text_files_are_read_by_few_tasks(spark, monkeypatch, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}.txt").write_text(f"{i}\nend\n")
+    monkeypatch.setattr(text, "TASKS_PER_CORE", 1)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        lines = read_text_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert sorted(r["value"] for r in lines.collect()) == sorted([*map(str, range(300)), *["end"] * 300])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_text_lines_drop_line_ends_keep_empty_lines(spark):
     path = new_work_dir(spark, "text")
     spark.createDataFrame([("a b\r",), ("",), ("  c",)], "value string").coalesce(1).write.text(path)
